@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import extract, filters
+from jobtide.plans import sql_parts as _q
 from jobtide.session import output_path
 from jobtide.sources.tables import read_table, scan_scoped as _scan_scoped, table_path
 
@@ -119,3 +120,42 @@ def extract_basic_listings(spark: SparkSession, tables_dir: str, namespace: str
     posts = _scan_scoped(spark, table_path(tables_dir, "tweets"), namespace, ancestor)
     listings, _ = run_basic_extraction(spark, posts, output_path(spark, out_dir, "basic_listings"))
     return listings
+
+
+# Reference SQL (DuckDB) stating the results of the jobs above.
+TAG_JOB_TITLES_SQL = f"SELECT post_id, {_q.titles('text')} AS job_titles FROM tweets"
+RESOLVE_LOCATION_SQL = f"SELECT post_id, {_q.location('text', 'city')} AS location FROM tweets"
+NORMALIZE_LINKS_SQL = f"SELECT post_id, {_q.links('urls')} AS job_urls FROM tweets"
+BUILD_LISTINGS_SQL = f"SELECT {_q.listing_select(RUN_TS)} FROM tweets"
+FIRST_TEXT_URL_SQL = f"SELECT post_id, {_q.first_link('text')} AS job_url FROM tweets"
+BUILD_LISTINGS_BASIC_SQL = f"""
+SELECT post_id, coalesce(text, '') AS text, {_q.titles('text', _q.BASIC_TITLES_RE)} AS job_titles,
+       coalesce(author, '') AS company,
+       coalesce(nullif(regexp_extract(text, '{_q.BASIC_CITIES_RE}', 0), ''), 'San Jose') AS location,
+       {_q.first_link('text')} AS job_url
+FROM tweets"""
+EXTRACTION_COUNTERS_SQL = f"""
+SELECT count(*) FILTER (WHERE text IS NULL OR text = '') AS empty_tweets,
+       count(*) FILTER (WHERE text <> '' AND NOT regexp_matches(text, '{_q.BASIC_TITLES_RE}')) AS no_job,
+       count(*) FILTER (WHERE text <> '' AND NOT regexp_matches(text, '{_q.URL_RE}')) AS no_url
+FROM tweets"""
+SCAN_POSTS_SQL = "SELECT * FROM tweets"
+SCAN_SCOPED_SQL = """
+SELECT post_id, text, author, created_at, namespace, ancestor FROM tweets
+WHERE namespace = 'default' AND ancestor = 'root'"""
+SEARCH_POSTS_SQL = f"""
+SELECT DISTINCT post_id FROM tweets
+WHERE {_q.mentions('text', 'San Francisco')} AND {_q.has_tag('hashtags')}"""
+RECENT_POSTS_SQL = f"""
+SELECT post_id, created_at FROM tweets
+WHERE created_at IS NOT NULL
+  AND date_trunc('second', created_at) > TIMESTAMPTZ '{RUN_TS}+00' - INTERVAL {LOOKBACK_HOURS} HOUR"""
+LISTINGS_SINCE_SQL = """
+SELECT listing_key, post_id, processed_at FROM job_listings
+WHERE processed_at >= TIMESTAMPTZ '2025-07-30 12:00:00+00' - INTERVAL 4 HOUR"""
+LISTINGS_DISPLAY_SQL = """
+SELECT listing_key,
+       coalesce(array_to_string(list_filter(job_titles, lambda x: x IS NOT NULL), ', '), '') AS job_list,
+       coalesce(array_to_string(list_filter(job_urls, lambda x: x IS NOT NULL), ', '), '') AS job_url
+FROM job_listings"""
+EXTRACT_BASIC_LISTINGS_SQL = BUILD_LISTINGS_BASIC_SQL + " WHERE namespace = 'default' AND ancestor = 'root'"

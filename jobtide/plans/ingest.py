@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobtide import schemas, vocab
 from jobtide.operators import backfill, filters, ingest
+from jobtide.plans import sql_parts as _q
 from jobtide.session import output_path
 from jobtide.sources import statuses
 from jobtide.sources.post_store import PostStore
@@ -142,3 +143,67 @@ def backfill_into_store(spark: SparkSession, store: PostStore, raw_feed: DataFra
     kept = posts.join(capped.select("post_id").distinct(), "post_id", "left_semi")
     store.upsert(kept)
     return backfill.backfill_summary(capped, grid), backfill.slice_counts(capped, grid)
+
+
+# Reference SQL (DuckDB) stating the results of the jobs above.
+NORMALIZE_STATUSES_SQL = (f"WITH {_q.PARSED_CTE} SELECT fetch_id, post_id, text, author, hashtags, urls, "
+                          "country, city, created_at FROM normalized")
+VALIDATE_STATUS_FEED_SQL = f"""WITH {_q.PARSED_CTE}
+SELECT fetch_id, CASE WHEN NOT valid THEN 'malformed' WHEN post_id IS NULL THEN 'missing_id'
+                      ELSE 'bad_time' END AS reason, body
+FROM parsed WHERE NOT valid OR post_id IS NULL OR created_at IS NULL"""
+UNION_BATCHES_SQL = f"""WITH {_q.PARSED_CTE}
+SELECT post_id, fetch_id, text, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetch_id) AS r FROM normalized) WHERE r = 1"""
+LATEST_POST_ID_SQL = "SELECT max(post_id) AS max_id FROM tweets"
+POSTS_SINCE_ID_SQL = f"""WITH {_q.PARSED_CTE}
+SELECT fetch_id, post_id, text, created_at FROM normalized
+WHERE (SELECT max(post_id) FROM tweets) IS NULL OR post_id > (SELECT max(post_id) FROM tweets)"""
+POLL_CURSOR_REPLAY_SQL = f"""WITH RECURSIVE {_q.PARSED_CTE},
+m AS (
+  SELECT DISTINCT post_id,
+         ceil(epoch_us(fetched_at) - epoch_us(TIMESTAMPTZ '2025-06-01 00:00:00+00')) AS us
+  FROM normalized
+  WHERE fetched_at > TIMESTAMPTZ '2025-06-01 00:00:00+00'
+    AND {_q.mentions('text', 'San Francisco')} AND {_q.has_tag('hashtags')}),
+cand AS (SELECT DISTINCT post_id, CAST(floor((us - 1) / 1020000000) + 1 AS INTEGER) AS poll FROM m),
+last AS (
+  SELECT CAST(floor((epoch_us(max(fetched_at)) - epoch_us(TIMESTAMPTZ '2025-06-01 00:00:00+00') - 1)
+                    / 1020000000) + 1 AS INTEGER) AS n FROM status_feed),
+polls(poll, taken, cursor) AS (
+  SELECT 0, 0::BIGINT, NULL::BIGINT
+  UNION ALL
+  SELECT p.poll + 1,
+         (SELECT least(count(*), 100) FROM cand c WHERE c.poll = p.poll + 1
+            AND (p.cursor IS NULL OR c.post_id > p.cursor)),
+         greatest(p.cursor, (SELECT max(c.post_id) FROM cand c WHERE c.poll = p.poll + 1
+            AND (p.cursor IS NULL OR c.post_id > p.cursor)))
+  FROM polls p, last WHERE p.poll < last.n)
+SELECT poll, TIMESTAMPTZ '2025-06-01 00:00:00+00' + to_minutes(17 * poll) AS poll_at, taken, cursor
+FROM polls WHERE poll >= 1"""
+_SLICES = f"""cities(idx, city) AS (VALUES (0, 'Palo Alto'), (1, 'Mountain View'), (2, 'cupertino')),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-07-01', DATE '2025-07-09', INTERVAL 1 DAY) t(d)),
+grid AS (SELECT row_number() OVER (ORDER BY idx, day) AS seq, city, day FROM cities, days),
+sl AS (
+  SELECT c.city, CAST(t.created_at AT TIME ZONE 'UTC' AS DATE) AS day, t.post_id, t.created_at
+  FROM tweets t JOIN cities c ON {_q.mentions('t.text', 'x').replace("'x'", 'lower(c.city)')}
+  WHERE t.created_at IS NOT NULL AND {_q.has_tag('t.hashtags')}
+    AND t.created_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND t.created_at < TIMESTAMPTZ '2025-07-09 00:00:00+00'),
+capped AS (
+  SELECT * FROM (SELECT city, day, post_id,
+                        row_number() OVER (PARTITION BY city, day ORDER BY created_at DESC, post_id DESC) AS rank
+                 FROM sl) WHERE rank <= 100)"""
+BACKFILL_SLICES_SQL = f"WITH {_SLICES} SELECT city, day, post_id FROM sl"
+CAP_PER_SLICE_SQL = f"WITH {_SLICES} SELECT city, day, rank, post_id FROM capped"
+SLICE_COUNTS_SQL = f"""WITH {_SLICES}
+SELECT g.city, g.day, count(c.post_id) AS fetched, count(DISTINCT c.post_id) AS distinct_ids
+FROM grid g LEFT JOIN capped c ON g.city = c.city AND g.day = c.day GROUP BY g.city, g.day"""
+RUNNING_DISTINCT_POSTS_SQL = f"""WITH {_SLICES}
+SELECT g.seq, g.city, g.day,
+       (SELECT count(DISTINCT c.post_id) FROM capped c JOIN grid g2 ON c.city = g2.city AND c.day = g2.day
+        WHERE g2.seq <= g.seq) AS seen
+FROM grid g"""
+MATCH_HASHTAG_LIST_SQL = """
+WITH listed AS (SELECT DISTINCT lower(regexp_replace(tag, '^#', '')) AS tag FROM tag_list),
+t AS (SELECT post_id, unnest(hashtags) AS h FROM tweets)
+SELECT DISTINCT t.post_id FROM t JOIN listed ON lower(t.h) = listed.tag"""

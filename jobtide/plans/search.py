@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import entities, runs, search
+from jobtide.plans import sql_parts as _q
 from jobtide.sources.tables import read_table
 
 LOCATION = "Oakland"
@@ -65,3 +66,49 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_listing_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = runs.dedupe_listing_reruns(read_table(spark, tables_dir, "job_listings"))
     return kept.select("listing_key", "post_id", "namespace", "ancestor", "processed_at")
+
+
+# Reference SQL (DuckDB) stating the results of the jobs above.
+_ORDER_DESC = "company DESC, post_id ASC NULLS LAST, listing_key"
+_ORDER_ASC = "company ASC, post_id ASC NULLS LAST, listing_key"
+
+
+def _search_sql(where: str, order: str) -> str:
+    return (f"WITH {_q.FINAL_CTE} SELECT row_number() OVER (ORDER BY {order}) AS rank, listing_key, company "
+            f"FROM final WHERE {where}")
+
+
+SEARCH_LOCATION_JOB_ASC_SQL = _search_sql("location = 'Oakland' AND list_contains(job_titles, 'Developer')",
+                                          _ORDER_ASC)
+SEARCH_JOB_LOCATION_DESC_SQL = _search_sql("location = 'Oakland' AND list_contains(job_titles, 'Developer')",
+                                           _ORDER_DESC)
+SEARCH_LOCATION_SQL = _search_sql("location = 'Oakland'", _ORDER_DESC)
+SEARCH_JOB_SQL = _search_sql("list_contains(job_titles, 'Developer')", _ORDER_DESC)
+SEARCH_ALL_SQL = _search_sql("true", _ORDER_DESC)
+STAGED_BY_LOCATION_JOB_SQL = """
+SELECT row_number() OVER (ORDER BY list_min(job_titles), post_id ASC NULLS LAST, listing_key) AS rank,
+       listing_key, list_min(job_titles) AS min_title
+FROM job_listings WHERE location = 'Oakland' AND len(job_titles) > 0"""
+LISTINGS_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY processed_at DESC, post_id ASC NULLS LAST, listing_key) AS rank,
+       listing_key, processed_at FROM job_listings"""
+LOCATION_JOB_FACETS_SQL = f"""WITH {_q.FINAL_CTE},
+t AS (SELECT listing_key, location, unnest(list_distinct(job_titles)) AS title FROM final)
+SELECT location, title, count(*) AS listings FROM t GROUP BY location, title"""
+ANSWER_SEARCH_REQUESTS_SQL = f"""WITH {_q.FINAL_CTE},
+m AS (
+  SELECT r.request_id, f.listing_key, f.company, f.post_id FROM search_requests r JOIN final f
+    ON (r.jobtype IS NULL OR r.jobtype IN ('', 'Anything') OR list_contains(f.job_titles, r.jobtype))
+   AND (r.joblocation IS NULL OR r.joblocation IN ('', 'Bay Area') OR f.location = r.joblocation)),
+firsts AS (
+  SELECT request_id, count(*) AS matches,
+         first(listing_key ORDER BY company DESC, post_id ASC NULLS LAST, listing_key) AS first_key
+  FROM m GROUP BY request_id)
+SELECT r.request_id, coalesce(f.matches, 0) AS matches, f.first_key
+FROM search_requests r LEFT JOIN firsts f USING (request_id)"""
+DEDUPE_LISTING_RERUNS_SQL = """
+SELECT listing_key, post_id, namespace, ancestor, processed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id, namespace, ancestor ORDER BY processed_at, listing_key) AS r
+  FROM job_listings WHERE post_id IS NOT NULL) WHERE r = 1
+UNION ALL
+SELECT listing_key, post_id, namespace, ancestor, processed_at FROM job_listings WHERE post_id IS NULL"""
