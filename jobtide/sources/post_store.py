@@ -1,15 +1,13 @@
 """The keyed post store: Parquet partitioned by a hash bucket of the post id.
 
-An upsert only rewrites the buckets its batch touches. The merged rows of
-those buckets are staged first and then swapped in with a dynamic partition
-overwrite, so the store is never read and overwritten by the same job, and
-rerunning an upsert with the same batch leaves the store as it was.
+An upsert only rewrites the buckets its batch touches: it reads those
+buckets, merges the batch in, and swaps the merged buckets in with a dynamic
+partition overwrite. Rerunning an upsert with the same batch leaves the
+store as it was.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,11 +58,14 @@ class PostStore:
     def max_post_id(self) -> DataFrame:
         return self.read().agg(F.max("post_id").alias("max_id"))
 
-    def upsert(self, batch: DataFrame, staging_dir: str | None = None) -> int:
+    def upsert(self, batch: DataFrame) -> int:
         """Merge ``batch`` (post columns plus ``ingest_seq``) into the store.
 
         Returns the number of buckets rewritten. The batch's touched buckets
-        are gathered to the driver: at most ``buckets`` integers.
+        are gathered to the driver: at most ``buckets`` integers. The merged
+        buckets are written with a dynamic partition overwrite: Spark writes
+        them to a staging folder of the job and swaps them in at commit, so a
+        failed job leaves the store as it was.
         """
         batch = self._layout(batch).cache()
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
@@ -74,10 +75,7 @@ class PostStore:
         current = self.read().where(F.col(BUCKET).isin(touched))
         merged = merge_posts(current, batch)
         merged = merged.withColumn(BUCKET, bucket_of(F.col("post_id"), self.buckets))
-        staging = staging_dir or (self.path.rstrip("/") + f"-staging-{os.urandom(6).hex()}")
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
-        (staged.select(*STORE_SCHEMA.fieldNames()).repartition(BUCKET).write
+        (merged.select(*STORE_SCHEMA.fieldNames()).repartition(BUCKET).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
         batch.unpersist()

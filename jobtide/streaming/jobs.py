@@ -9,8 +9,9 @@ id cursor: a restarted query resumes after the last committed batch.
   The upsert keeps the row with the highest fetch id, so replaying a batch
   after a failure changes nothing.
 * ``start_listings`` turns each post into one listing. Repeats are removed
-  by a keyed state per post id that expires 20 hours of event time after the
-  post, so the state stays bounded; the first fetch's row is the listing.
+  with state per hash bucket of post ids that forgets ids once they fall
+  behind the 20-hour watermark, so the state stays bounded; the first
+  fetch's row is the listing.
 * ``start_trends``   counts words and links per 20-hour window of post time.
   Each post id counts once; counts are kept in state and appended to a
   changelog table per batch, whose latest value per key is the result.
@@ -79,31 +80,52 @@ _LISTING_ROW = T.StructType([
     T.StructField("urls", T.ArrayType(T.StringType())), T.StructField("city", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
 ])
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_LISTING_FIELDS = [f.name for f in _LISTING_ROW.fields]
+# Seen post ids of one bucket, with their event times in milliseconds.
+_SEEN = T.StructType([T.StructField("ids", T.ArrayType(T.LongType())),
+                      T.StructField("event_ms", T.ArrayType(T.LongType()))])
+DEDUPE_BUCKETS = 256
 
 
-def _first_fetch_once(key, frames, state):
-    """Emit a post's first fetch the first time the post is seen."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _first_fetches_of_bucket(key, frames, state):
+    """Emit each post of a bucket once, as its first fetch, within the watermark.
+
+    Rows older than the watermark are late and dropped; seen ids are kept
+    only while their event time is not older than the watermark, which is
+    exactly as long as a repeat of them could still arrive on time.
+    """
+    watermark = state.getCurrentWatermarkMs()
     if state.exists:
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values("fetch_id").head(1)
-    state.update((True,))
-    created = pd.Timestamp(first["created_at"].iloc[0])
-    expire_ms = int(created.value // 1_000_000) + 20 * 3600 * 1000
-    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-    yield first[[f.name for f in _LISTING_ROW.fields]]
-
-
-def first_fetches(parsed: DataFrame) -> DataFrame:
-    """Each post once, as its first fetch, within the event-time watermark."""
-    rows = parsed.where(F.col("created_at").isNotNull()).select(*[f.name for f in _LISTING_ROW.fields])
-    return (rows.withWatermark("created_at", WATERMARK).groupBy("post_id")
-            .applyInPandasWithState(_first_fetch_once, _LISTING_ROW, _SEEN, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+        ids, event_ms = state.get
+        seen = pd.Series(list(event_ms), index=list(ids), dtype="int64")
+    else:
+        seen = pd.Series([], dtype="int64")
+    seen = seen[seen >= watermark]
+    rows = pd.concat(list(frames), ignore_index=True)
+    rows = rows[rows["_event_ms"] >= watermark]
+    first = rows.sort_values("fetch_id", kind="stable").drop_duplicates("post_id", keep="first")
+    new = first[~first["post_id"].isin(seen.index)]
+    seen = pd.concat([seen, pd.Series(new["_event_ms"].to_numpy(), index=new["post_id"].to_numpy())])
+    if len(seen):
+        state.update(([int(i) for i in seen.index], [int(v) for v in seen.to_numpy()]))
+    else:
+        state.remove()
+    if len(new):
+        yield new[_LISTING_FIELDS]
+
+
+def first_fetches(parsed: DataFrame, buckets: int = DEDUPE_BUCKETS) -> DataFrame:
+    """Each post once, as its first fetch, within the 20-hour event-time watermark.
+
+    State is kept per hash bucket of post ids, so the Python function runs
+    once per bucket and batch and handles its rows as one pandas frame.
+    """
+    rows = parsed.where(F.col("created_at").isNotNull()).select(
+        *_LISTING_FIELDS, F.unix_millis("created_at").alias("_event_ms"),
+        F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket"))
+    return (rows.withWatermark("created_at", WATERMARK).groupBy("_bucket")
+            .applyInPandasWithState(_first_fetches_of_bucket, _LISTING_ROW, _SEEN, "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
 def start_listings(spark: SparkSession, source_dir: str, listings_path: str, checkpoint: str,
