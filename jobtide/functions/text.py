@@ -66,16 +66,25 @@ def has_link(text: Column) -> Column:
     return F.coalesce(text.rlike(URL_PATTERN), F.lit(False))
 
 
+def _lower_ascii_items(items: Column) -> Column:
+    """Lower-case every element of an array of space-free ASCII strings.
+
+    Joining, lower-casing once and splitting again stays inside generated
+    code, unlike a per-element lambda.
+    """
+    joined = F.array_join(items, " ")
+    return F.when(F.size(items) > 0, F.split(F.lower(joined), " ")).otherwise(F.array().cast("array<string>"))
+
+
 def words(text: Column, stopwords=vocab.STOPWORDS) -> Column:
     """Distinct lower-cased words of the text minus stopwords (null for null text).
 
     Words are extracted before lower-casing so that non-ASCII letters never
-    turn into ASCII ones.
+    turn into ASCII ones; the extracted words are pure ASCII.
     """
     raw = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    lowered = F.transform(raw, lambda w: F.lower(w))
     stop = F.array(*[F.lit(s) for s in sorted(set(stopwords))])
-    return F.array_except(lowered, stop)
+    return F.array_except(_lower_ascii_items(raw), stop)
 
 
 def tokens(text: Column) -> Column:
@@ -88,10 +97,18 @@ def folded_tags(hashtags: Column) -> Column:
     return F.transform(hashtags, lambda h: F.lower(h))
 
 
+TAG_SEPARATOR = "\u0001"
+
+
 def has_any_tag(hashtags: Column, tags=vocab.SEARCH_TAGS) -> Column:
-    """True when some hashtag, lower-cased, equals one of ``tags``."""
+    """True when some hashtag, lower-cased, equals one of ``tags``.
+
+    The hashtags are joined with a control character, lower-cased once and
+    split again, which keeps the test inside generated code.
+    """
     wanted = F.array(*[F.lit(t.lower()) for t in tags])
-    return F.coalesce(F.arrays_overlap(folded_tags(hashtags), wanted), F.lit(False))
+    folded = F.split(F.lower(F.array_join(hashtags, TAG_SEPARATOR)), TAG_SEPARATOR)
+    return F.coalesce(F.arrays_overlap(folded, wanted), F.lit(False))
 
 
 def mentions(text: Column, phrase: str) -> Column:

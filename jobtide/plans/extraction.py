@@ -24,7 +24,7 @@ def _tweets(spark, tables_dir):
 
 def scan_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole post store, read with its declared schema."""
-    return _tweets(spark, tables_dir)
+    return read_table(spark, tables_dir, "tweets", spread_small=False)
 
 
 def scan_scoped(spark: SparkSession, tables_dir: str, namespace: str = "default",

@@ -10,14 +10,37 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 
 
+# Tables with per-row work heavy enough to spread over every core.
+SPREAD_TABLES = ("tweets", "status_feed", "job_listings", "entity_mentions", "search_requests")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which leaves the per-row work (regexes, JSON, words) on one core. Large
+    inputs already have at least as many splits as cores and pass through
+    unchanged. Filters and column pruning still reach the scan below the
+    repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read one of the library's tables from ``tables_dir`` with its schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    schema = schemas.TABLES[name]
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    if spread_small and name in SPREAD_TABLES:
+        df = spread(df, schema.fieldNames()[0])
+    return df
 
 
 def scan_posts(spark: SparkSession, path: str) -> DataFrame:
