@@ -120,10 +120,8 @@ def poll_ingest(spark: SparkSession, store: PostStore, raw_feed: DataFrame,
     if quarantine_path:
         statuses.write_quarantine(raw_feed, quarantine_path)
     parsed = statuses.normalize_statuses(raw_feed)
-    cursor = store.read().agg(F.max("post_id")).collect()[0][0]
-    kept = parsed.where(filters.hiring_posts_predicate())
-    if cursor is not None:
-        kept = kept.where(F.col("post_id") > F.lit(cursor))
+    cursor = store.max_post_id().scalar()
+    kept = parsed.where(filters.hiring_posts_predicate() & (cursor.isNull() | (F.col("post_id") > cursor)))
     batch = latest_fetch_per_post(kept).checkpoint(eager=True)
     store.upsert(batch)
     return batch

@@ -1,9 +1,17 @@
-"""The keyed post store: Parquet partitioned by a hash bucket of the post id.
-
-An upsert only rewrites the buckets its batch touches: it reads those
-buckets, merges the batch in, and swaps the merged buckets in with a dynamic
-partition overwrite. Rerunning an upsert with the same batch leaves the
-store as it was.
+"""The keyed post store: Parquet partitioned by blocks of the time-ordered post id.
+
+Post ids grow with time, so the store is partitioned by the id's high bits
+(``post_id >> block_bits``): every block holds the posts of one stretch of
+time. New posts from a poll sit above the stored id cursor and fall into the
+newest block; a backfill of a few days touches a few blocks. An upsert reads
+only the blocks its batch touches, merges the batch in, and swaps the merged
+blocks in with a dynamic partition overwrite, so its cost follows the batch,
+not the store. Rerunning an upsert with the same batch leaves the store as it
+was.
+
+Writes are range-partitioned on the post id: each task writes one contiguous
+id range, so a large block is spread over many tasks and files, and each file
+covers a narrow id range (its min/max statistics let point lookups skip it).
 """
 
 from __future__ import annotations
@@ -13,42 +21,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide import schemas
-from jobtide.operators.ingest import SEQ, merge_posts
+from jobtide.operators.ingest import SEQ, latest_per_post
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+BLOCK = "id_block"
+# Ids carry milliseconds in the bits above bit 22, so 2**(48 - 22) ms, about
+# 18.6 hours of posts, share a block.
+DEFAULT_BLOCK_BITS = 48
 
 STORE_SCHEMA = T.StructType(
     [f for f in schemas.TWEETS.fields if f.name in schemas.POST_COLUMNS]
-    + [T.StructField(SEQ, T.LongType(), True), T.StructField(BUCKET, T.IntegerType(), True)]
+    + [T.StructField(SEQ, T.LongType(), True), T.StructField(BLOCK, T.LongType(), True)]
 )
 
 
-def bucket_of(post_id, buckets: int):
-    return F.pmod(F.xxhash64(post_id), F.lit(buckets)).cast("int")
+def block_of(post_id, block_bits: int):
+    return F.shiftright(post_id, block_bits)
 
 
 class PostStore:
-    """A post store at ``path`` with ``buckets`` hash partitions."""
+    """A post store at ``path``, partitioned into id blocks of ``2**block_bits`` ids."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, block_bits: int = DEFAULT_BLOCK_BITS):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        self.block_bits = block_bits
 
-    def _layout(self, rows: DataFrame) -> DataFrame:
-        cols = list(schemas.POST_COLUMNS) + [SEQ]
-        return rows.select(*cols).withColumn(BUCKET, bucket_of(F.col("post_id"), self.buckets))
+    def _write(self, rows: DataFrame, overwrite_touched: bool) -> None:
+        laid = rows.select(*STORE_SCHEMA.fieldNames()[:-1]).withColumn(
+            BLOCK, block_of(F.col("post_id"), self.block_bits))
+        writer = laid.write.mode("overwrite")
+        if overwrite_touched:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BLOCK).parquet(self.path)
 
     def create(self, posts: DataFrame) -> "PostStore":
         """Write ``posts`` as the initial store; rows get no write sequence."""
         rows = posts.select(*schemas.POST_COLUMNS).withColumn(SEQ, F.lit(None).cast("bigint"))
-        (self._layout(rows).repartition(BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._write(rows.repartitionByRange("post_id"), overwrite_touched=False)
         return self
 
     def read(self) -> DataFrame:
-        """Every stored row, with its write sequence and bucket."""
+        """Every stored row, with its write sequence and block."""
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def posts(self) -> DataFrame:
@@ -56,27 +69,33 @@ class PostStore:
         return self.read().select(*schemas.POST_COLUMNS)
 
     def max_post_id(self) -> DataFrame:
-        return self.read().agg(F.max("post_id").alias("max_id"))
+        """One row (max_id): the highest stored post id, read from the newest block only.
+
+        The newest block comes from the partition values; the filter on it is
+        a partition filter, so only that block's files are scanned for ids.
+        """
+        newest = self.read().agg(F.max(BLOCK)).scalar()
+        return self.read().where(F.col(BLOCK) == newest).agg(F.max("post_id").alias("max_id"))
 
     def upsert(self, batch: DataFrame) -> int:
         """Merge ``batch`` (post columns plus ``ingest_seq``) into the store.
 
-        Returns the number of buckets rewritten. The batch's touched buckets
-        are gathered to the driver: at most ``buckets`` integers. The merged
-        buckets are written with a dynamic partition overwrite: Spark writes
-        them to a staging folder of the job and swaps them in at commit, so a
-        failed job leaves the store as it was.
+        Returns the number of blocks rewritten. The batch's touched blocks are
+        gathered to the driver: one integer per block of the id range the
+        batch spans. Stored rows and batch rows are shuffled once, by id
+        range; the merge (one row per post id) runs inside that partitioning
+        and the merged blocks are written with a dynamic partition overwrite:
+        Spark writes them to a staging folder of the job and swaps them in at
+        commit, so a failed job leaves the store as it was.
         """
-        batch = self._layout(batch).cache()
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        batch = batch.withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits)).cache()
+        touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
         if not touched:
             batch.unpersist()
             return 0
-        current = self.read().where(F.col(BUCKET).isin(touched))
-        merged = merge_posts(current, batch)
-        merged = merged.withColumn(BUCKET, bucket_of(F.col("post_id"), self.buckets))
-        (merged.select(*STORE_SCHEMA.fieldNames()).repartition(BUCKET).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        cols = list(schemas.POST_COLUMNS) + [SEQ]
+        current = self.read().where(F.col(BLOCK).isin(touched))
+        both = current.select(*cols).unionByName(batch.select(*cols)).repartitionByRange("post_id")
+        self._write(latest_per_post(both), overwrite_touched=True)
         batch.unpersist()
         return len(touched)

@@ -55,6 +55,18 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return p.select(*extra, "body", *_post_columns(), reason.alias("reason"))
 
 
+def posts_of(rows: DataFrame) -> DataFrame:
+    """The post rows of ``with_reason`` output: bodies with an id, time or not."""
+    keep = rows.where(F.col("reason").isNull() | (F.col("reason") == F.lit("bad_time")))
+    carried = [c for c in rows.columns if c not in ("body", "reason", *schemas.POST_COLUMNS)]
+    return keep.select(*carried, *schemas.POST_COLUMNS)
+
+
+def rejects_of(rows: DataFrame) -> DataFrame:
+    """The quarantine rows of ``with_reason`` output: (fetch_id, reason, body)."""
+    return rows.where(F.col("reason").isNotNull()).select("fetch_id", "reason", "body")
+
+
 def normalize_statuses(raw: DataFrame) -> DataFrame:
     """Post rows of every body that is JSON with an integer id, one per fetch.
 
@@ -62,16 +74,12 @@ def normalize_statuses(raw: DataFrame) -> DataFrame:
     null for it. Hashtags and links keep order and repeats, [] when missing.
     The status time is read in UTC, null when it does not fit the format.
     """
-    rows = with_reason(raw)
-    keep = rows.where(F.col("reason").isNull() | (F.col("reason") == F.lit("bad_time")))
-    carried = [c for c in raw.columns if c not in ("body",)]
-    return keep.select(*carried, *schemas.POST_COLUMNS)
+    return posts_of(with_reason(raw))
 
 
 def quarantine_statuses(raw: DataFrame) -> DataFrame:
     """Fetched statuses that cannot become posts, with the first failing reason."""
-    rows = with_reason(raw)
-    return rows.where(F.col("reason").isNotNull()).select("fetch_id", "reason", "body")
+    return rejects_of(with_reason(raw))
 
 
 def write_quarantine(raw: DataFrame, path: str) -> DataFrame:

@@ -5,9 +5,10 @@ All three read a folder of status-feed Parquet files (``fetch_id``,
 schema. Progress lives in the checkpoint folder, which replaces the poller's
 id cursor: a restarted query resumes after the last committed batch.
 
-* ``start_ingest``   upserts hiring posts into a ``PostStore`` per batch.
-  The upsert keeps the row with the highest fetch id, so replaying a batch
-  after a failure changes nothing.
+* ``start_ingest``   upserts hiring posts into a ``PostStore`` per batch, and
+  can set the batch's bad bodies aside in the same pass. The upsert keeps the
+  row with the highest fetch id, so replaying a batch after a failure changes
+  nothing.
 * ``start_listings`` turns each post into one listing. Repeats are removed
   with state per hash bucket of post ids that forgets ids once they fall
   behind the 20-hour watermark, so the state stays bounded; the first
@@ -61,16 +62,26 @@ def start_quarantine(spark: SparkSession, source_dir: str, quarantine_path: str,
 
 def start_ingest(spark: SparkSession, source_dir: str, store: PostStore, checkpoint: str,
                  available_now: bool = True, files_per_batch: int | None = None,
-                 interval: str = "17 minutes"):
-    """Continuously upsert hiring posts from the feed into ``store``."""
-    parsed = statuses.normalize_statuses(read_feed_stream(spark, source_dir, files_per_batch))
-    hiring = parsed.where(filters.hiring_posts_predicate())
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.sequence_batch(batch).select(*schemas.POST_COLUMNS, ingest.SEQ)
-        store.upsert(ingest.latest_per_post(rows))
+                 interval: str = "17 minutes", quarantine_path: str | None = None):
+    """Continuously upsert hiring posts from the feed into ``store``.
 
-    writer = hiring.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    Each batch is parsed once. With ``quarantine_path``, the same batch's bad
+    bodies are written to the quarantine table in a partition of the batch
+    id, which a replayed batch rewrites rather than appends to.
+    """
+    feed = read_feed_stream(spark, source_dir, files_per_batch)
+
+    def ingest_batch(raw: DataFrame, batch_id: int) -> None:
+        rows = statuses.with_reason(raw).persist()
+        if quarantine_path:
+            (statuses.rejects_of(rows).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        hiring = statuses.posts_of(rows).where(filters.hiring_posts_predicate())
+        seq = ingest.sequence_batch(hiring).select(*schemas.POST_COLUMNS, ingest.SEQ)
+        store.upsert(ingest.latest_per_post(seq))
+        rows.unpersist()
+
+    writer = feed.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

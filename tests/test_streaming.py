@@ -55,13 +55,17 @@ def test_ingest_restart_equals_batch(spark):
     seed = spark.createDataFrame([(100, "stored", "a", [], [], "", "", None)],
                                  "post_id long, text string, author string, hashtags array<string>, "
                                  "urls array<string>, country string, city string, created_at timestamp")
-    store = PostStore(spark, p["store"], buckets=4).create(seed)
+    store = PostStore(spark, p["store"], block_bits=3).create(seed)
     write_file(spark, src, FILES[0])
-    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], files_per_batch=1).awaitTermination()
+    run = dict(files_per_batch=1, quarantine_path=p["quarantine"])
+    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], **run).awaitTermination()
     for rows in FILES[1:]:
         write_file(spark, src, rows)
-    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], files_per_batch=1).awaitTermination()
-    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], files_per_batch=1).awaitTermination()
+    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], **run).awaitTermination()
+    jobs.start_ingest(spark, src, store, p["ckpt_ingest"], **run).awaitTermination()
+    set_aside = sorted(map(tuple, spark.read.parquet(p["quarantine"]).select("fetch_id", "reason", "body").collect()))
+    assert set_aside == sorted(map(tuple, statuses.quarantine_statuses(all_rows(spark)).collect()))
+    assert set_aside == [(3, "malformed", "{broken")]
     got = {r.post_id: r.text for r in store.posts().collect()}
     kept = statuses.normalize_statuses(all_rows(spark)).where(hiring_posts_predicate())
     want_rows = ingest.latest_per_post(ingest.sequence_batch(kept).select(*schemas.POST_COLUMNS, ingest.SEQ))
