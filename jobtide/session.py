@@ -17,13 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs are written for: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting, and no local web server.
+# partition coalescing and skew-join splitting, stream state kept in RocksDB
+# (on local disk, committed to the checkpoint as changelogs) rather than on the
+# JVM heap, since the trend stream remembers every post id it has counted, and
+# no local web server.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

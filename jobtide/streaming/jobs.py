@@ -9,7 +9,8 @@ id cursor: a restarted query resumes after the last committed batch.
   can set the batch's bad bodies aside in the same pass. The upsert keeps the
   row with the highest fetch id, so replaying a batch after a failure changes
   nothing.
-* ``start_listings`` turns each post into one listing. Repeats are removed
+* ``start_listings`` turns each post into one listing in a ``ListingStore``.
+  Repeats are removed
   with state per hash bucket of post ids that forgets ids once they fall
   behind the 20-hour watermark, so the state stays bounded; the first
   fetch's row is the listing.
@@ -34,6 +35,7 @@ from jobtide import schemas, vocab
 from jobtide.functions import text as tx
 from jobtide.operators import extract, filters, ingest
 from jobtide.sources import statuses
+from jobtide.sources.listing_store import ListingStore
 from jobtide.sources.post_store import PostStore
 
 WATERMARK = "20 hours"
@@ -139,15 +141,28 @@ def first_fetches(parsed: DataFrame, buckets: int = DEDUPE_BUCKETS) -> DataFrame
                                     GroupStateTimeout.NoTimeout))
 
 
-def start_listings(spark: SparkSession, source_dir: str, listings_path: str, checkpoint: str,
+def start_listings(spark: SparkSession, source_dir: str, store: ListingStore, checkpoint: str,
                    available_now: bool = True, files_per_batch: int | None = None,
-                   interval: str = "20 hours"):
-    """Continuously append one listing per newly fetched post to ``listings_path``."""
+                   interval: str = "20 hours", namespace: str = "default", ancestor: str = "root",
+                   buckets: int = DEDUPE_BUCKETS):
+    """Continuously append one listing per newly fetched post to ``store``.
+
+    Each batch's listings go through ``ListingStore.append``, which skips
+    posts already listed in the scope, so a replayed batch appends nothing.
+    ``buckets`` sets how many state groups hold the seen ids; size it so that
+    the posts of one watermark span divided by ``buckets`` stays in the tens
+    of thousands. Run ``start_quarantine`` on the same folder to set bad
+    bodies aside.
+    """
     parsed = statuses.normalize_statuses(read_feed_stream(spark, source_dir, files_per_batch))
-    firsts = first_fetches(parsed)
+    firsts = first_fetches(parsed, buckets)
     listings = firsts.select(*extract.listing_columns(F.current_timestamp()))
-    writer = listings.writeStream.format("parquet").option("path", listings_path) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, namespace, ancestor, origin="stream")
+
+    writer = listings.writeStream.outputMode("append").foreachBatch(append_batch) \
+        .option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

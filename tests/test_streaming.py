@@ -15,6 +15,7 @@ from jobtide import schemas
 from jobtide.operators import ingest
 from jobtide.operators.filters import hiring_posts_predicate
 from jobtide.sources import statuses
+from jobtide.sources.listing_store import ListingStore
 from jobtide.sources.post_store import PostStore
 from jobtide.streaming import jobs
 
@@ -79,12 +80,19 @@ def test_listings_restart_keeps_first_fetch_once(spark):
     root = tempfile.mkdtemp(prefix="run-")
     src = os.path.join(root, "landing")
     p = jobs.paths(os.path.join(root, "s"))
+    store = ListingStore(spark, p["listings"], block_bits=3).create(spark.createDataFrame([], schemas.JOB_LISTINGS))
     write_file(spark, src, FILES[0])
-    jobs.start_listings(spark, src, p["listings"], p["ckpt_listings"], files_per_batch=1).awaitTermination()
+    jobs.start_listings(spark, src, store, p["ckpt_listings"], files_per_batch=1).awaitTermination()
     for rows in FILES[1:]:
         write_file(spark, src, rows)
-    jobs.start_listings(spark, src, p["listings"], p["ckpt_listings"], files_per_batch=1).awaitTermination()
-    out = spark.read.parquet(p["listings"]).collect()
+    jobs.start_listings(spark, src, store, p["ckpt_listings"], files_per_batch=1).awaitTermination()
+    jobs.start_quarantine(spark, src, p["quarantine"], p["ckpt_quarantine"], files_per_batch=1).awaitTermination()
+    jobs.start_quarantine(spark, src, p["quarantine"], p["ckpt_quarantine"], files_per_batch=1).awaitTermination()
+    set_aside = spark.read.parquet(p["quarantine"]).select("fetch_id", "reason", "body").collect()
+    assert sorted(map(tuple, set_aside)) == [(3, "malformed", "{broken")]
+    changelogs = [f for _, _, fs in os.walk(p["ckpt_listings"]) for f in fs if f.endswith(".changelog")]
+    assert changelogs
+    out = store.read().collect()
     ids = sorted(r.post_id for r in out)
     assert ids == sorted(set(ids))
     texts = {r.post_id: r.text for r in out}
