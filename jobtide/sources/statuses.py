@@ -8,11 +8,13 @@ Whether the body is JSON at all is checked separately.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.functions.time import parse_status_time
+from jobtide.session import checkpoint_root
 
 REASONS = ("malformed", "missing_id", "bad_time")
 
@@ -82,7 +84,25 @@ def quarantine_statuses(raw: DataFrame) -> DataFrame:
     return rejects_of(with_reason(raw))
 
 
+QUARANTINE_SCHEMA = "fetch_id bigint, reason string, body string"
+
+
 def write_quarantine(raw: DataFrame, path: str) -> DataFrame:
-    """Append quarantined statuses to their own table at ``path``; returns it."""
-    quarantine_statuses(raw).write.mode("append").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    """Append quarantined statuses to their own table at ``path``; returns it.
+
+    Fetches already set aside (by fetch id) are skipped, so rerunning a poll
+    over the same fetches appends nothing. The quarantine holds bad bodies
+    only, so reading its fetch ids is cheap next to the feed.
+    """
+    spark = raw.sparkSession
+    bad = quarantine_statuses(raw)
+    try:
+        held = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("fetch_id")
+    except AnalysisException:
+        held = None
+    if held is not None:
+        checkpoint_root(spark)
+        # The new rows are materialized before the append, since the anti join reads the same folder.
+        bad = bad.join(held, "fetch_id", "left_anti").checkpoint(eager=True)
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)

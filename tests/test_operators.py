@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import Window
@@ -155,6 +157,18 @@ def test_status_normalization_and_quarantine(spark):
     assert bad == {2: "missing_id", 3: "malformed", 4: "bad_time", 6: "missing_id"}
 
 
+def test_quarantine_rerun_appends_nothing(spark):
+    rows = [(1, status(10)), (2, status(11, id="11")), (3, status(12)[:40])]
+    raw = spark.createDataFrame([(f, dt.datetime(2025, 6, 1, tzinfo=UTC), "q", 1, b) for f, b in rows],
+                                schemas.STATUS_FEED)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "quarantine")
+    first = sorted(r.fetch_id for r in statuses.write_quarantine(raw, path).collect())
+    more = raw.unionByName(spark.createDataFrame([(4, dt.datetime(2025, 6, 1, tzinfo=UTC), "q", 1, "nope")],
+                                                 schemas.STATUS_FEED))
+    again = sorted(r.fetch_id for r in statuses.write_quarantine(more, path).collect())
+    assert first == [2, 3] and again == [2, 3, 4]
+
+
 def test_picks_and_enrichment(spark):
     ents = spark.createDataFrame(
         [(1, 0, "Acme", "ORGANIZATION"), (1, 2, "Beta ", "ORGANIZATION"), (1, 2, "Alpha", "ORGANIZATION"),
