@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 yield doc_id, encoder.encode(text) + end
 
         files.create_dir(root)
-        with files.open_output_stream(f"{root}/{name}") as out:
+        with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             n_docs, n_ids = write_frames(out, encoded())
         yield pa.RecordBatch.from_pydict({"file": [name], "n_docs": [n_docs], "n_ids": [n_ids]})
 
