@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 # Unicode's White_Space characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 500_000
 LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 
 
