@@ -26,9 +26,8 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     counting pass and the numbering pass read the same partitions.
     """
     spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+    ranges = [num_partitions, *order] if num_partitions else order  # else adaptive execution sets the number
+    ordered = df.repartitionByRange(*ranges).sortWithinPartitions(*order)
     numbered = ordered.withColumn("_row_id", F.monotonically_increasing_id())
     if materialize:
         from jobtide.session import checkpoint_root

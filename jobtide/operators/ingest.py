@@ -53,12 +53,13 @@ def union_batches(batches: list[DataFrame], distinct: bool = True, order_col: st
     return agg.select("post_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def poll_cursor_replay(feed: DataFrame, start="2025-06-01 00:00:00", every_minutes: int = 17,
+def poll_cursor_replay(feed: DataFrame, fetches: DataFrame, start="2025-06-01 00:00:00", every_minutes: int = 17,
                        per_poll: int = 100, city: str = vocab.POLL_CITY, tags=vocab.SEARCH_TAGS) -> DataFrame:
     """(poll, poll_at, taken, cursor): the scheduled poller replayed over a feed.
 
     Poll k runs at ``start + k * every`` and sees rows fetched since poll k-1.
-    It takes the ``per_poll`` largest new matching ids above its cursor and
+    ``fetches`` is the raw feed: polls go on to its last fetch, readable or not.
+    A poll takes the ``per_poll`` largest new matching ids above its cursor and
     moves the cursor to the largest taken. Because the largest candidate is
     always taken, each cursor is the running maximum of the polls' largest
     matching ids, so the replay needs no loop: per-poll maxima, a running max
@@ -78,7 +79,7 @@ def poll_cursor_replay(feed: DataFrame, start="2025-06-01 00:00:00", every_minut
     matching = (rows.where(hiring_posts_predicate(city, tags))
                 .select(poll_of.alias("poll"), "post_id").distinct())
 
-    last = feed.agg(F.max("fetched_at").alias("_last"))
+    last = fetches.agg(F.max("fetched_at").alias("_last"))
     n_polls = polls_until(F.col("_last"))
     polls = last.where(F.col("_last") > t0).select(F.explode(F.sequence(F.lit(1), n_polls)).alias("poll"))
 
@@ -101,10 +102,3 @@ def poll_cursor_replay(feed: DataFrame, start="2025-06-01 00:00:00", every_minut
 def sequence_batch(batch: DataFrame, seq_col: str = "fetch_id") -> DataFrame:
     """Add the write sequence of fetched rows (their fetch order)."""
     return batch.withColumn(SEQ, F.col(seq_col).cast("bigint"))
-
-
-def keep_new_hiring(batch: DataFrame, cursor_source: DataFrame, city: str = vocab.POLL_CITY,
-                    tags=vocab.SEARCH_TAGS) -> DataFrame:
-    """Fetched posts above the stored id cursor that match the hiring search."""
-    cursor = cursor_source.agg(F.max("post_id")).scalar()
-    return batch.where((cursor.isNull() | (F.col("post_id") > cursor)) & hiring_posts_predicate(city, tags))

@@ -24,7 +24,7 @@ def _tweets(spark, tables_dir):
 
 def scan_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole post store, read with its declared schema."""
-    return read_table(spark, tables_dir, "tweets", spread_small=False)
+    return read_table(spark, tables_dir, "tweets")
 
 
 def scan_scoped(spark: SparkSession, tables_dir: str, namespace: str = "default",
@@ -110,15 +110,20 @@ def run_basic_extraction(spark: SparkSession, posts: DataFrame, out_path: str) -
     return spark.read.parquet(out_path), dict(obs.get)
 
 
+COUNTERS = "empty_tweets bigint, no_job bigint, no_url bigint"
+
+
 def extract_basic_listings(spark: SparkSession, tables_dir: str, namespace: str = "default",
                            ancestor: str = "root", out_dir: str | None = None) -> DataFrame:
-    """Basic listings of one scope, written to a table; counters are logged.
+    """Basic listings of one scope, written to a table with a table of the run's counters beside it.
 
-    Returns the written listings. The counters are available from
-    ``run_basic_extraction``.
+    Returns the written listings; ``<out>_counters`` holds one row with
+    ``empty_tweets``, ``no_job`` and ``no_url``.
     """
     posts = _scan_scoped(spark, table_path(tables_dir, "tweets"), namespace, ancestor)
-    listings, _ = run_basic_extraction(spark, posts, output_path(spark, out_dir, "basic_listings"))
+    path = output_path(spark, out_dir, "basic_listings")
+    listings, counters = run_basic_extraction(spark, posts, path)
+    spark.createDataFrame([counters], COUNTERS).write.mode("overwrite").parquet(f"{path}_counters")
     return listings
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobtide import schemas, vocab
 from jobtide.operators import backfill, filters, ingest
 from jobtide.plans import sql_parts as _q
-from jobtide.session import output_path
+from jobtide.session import checkpoint_root, output_path
 from jobtide.sources import statuses
 from jobtide.sources.post_store import PostStore
 from jobtide.sources.tables import read_table
@@ -46,8 +46,8 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregation over the whole feed gives the same rows as concatenating
     the per-query batches first, without splitting the feed by query.
     """
-    feed = _normalized(spark, tables_dir)
-    return ingest.union_batches([feed]).select("post_id", "fetch_id", "text", "created_at")
+    feed = _normalized(spark, tables_dir).select("post_id", "fetch_id", "text", "created_at")
+    return ingest.union_batches([feed])
 
 
 def latest_post_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def posts_since_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_cursor_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.poll_cursor_replay(_normalized(spark, tables_dir))
+    return ingest.poll_cursor_replay(_normalized(spark, tables_dir), _feed(spark, tables_dir))
 
 
 def _tweets(spark, tables_dir):
@@ -119,6 +119,7 @@ def poll_ingest(spark: SparkSession, store: PostStore, raw_feed: DataFrame,
     """
     if quarantine_path:
         statuses.write_quarantine(raw_feed, quarantine_path)
+    checkpoint_root(spark)
     parsed = statuses.normalize_statuses(raw_feed)
     cursor = store.max_post_id().scalar()
     kept = parsed.where(filters.hiring_posts_predicate() & (cursor.isNull() | (F.col("post_id") > cursor)))
@@ -129,18 +130,24 @@ def poll_ingest(spark: SparkSession, store: PostStore, raw_feed: DataFrame,
 
 def backfill_into_store(spark: SparkSession, store: PostStore, raw_feed: DataFrame,
                         cities=vocab.BACKFILL_CITIES, start: str = BACKFILL_START, end: str = BACKFILL_END,
-                        cap: int = CAP) -> tuple[DataFrame, DataFrame]:
+                        cap: int = CAP, report_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Backfill: cap each city-day slice of the feed's hiring posts and upsert them.
 
-    Returns (per-post summary, per-slice counts).
+    Returns (per-post summary, per-slice counts); with ``report_path`` the
+    counts are also written there.
     """
+    checkpoint_root(spark)
     posts = latest_fetch_per_post(statuses.normalize_statuses(raw_feed))
     slices = backfill.backfill_slices(posts, cities, start, end)
     capped = backfill.cap_per_slice(slices, cap).checkpoint(eager=True)
     grid = backfill.slice_grid(spark, cities, start, end)
     kept = posts.join(capped.select("post_id").distinct(), "post_id", "left_semi")
     store.upsert(kept)
-    return backfill.backfill_summary(capped, grid), backfill.slice_counts(capped, grid)
+    counts = backfill.slice_counts(capped, grid)
+    if report_path:
+        counts.write.mode("overwrite").parquet(report_path)
+        counts = spark.read.schema(counts.schema).parquet(report_path)
+    return backfill.backfill_summary(capped, grid), counts
 
 
 # Reference SQL (DuckDB) stating the results of the jobs above.

@@ -64,8 +64,9 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_listing_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = runs.dedupe_listing_reruns(read_table(spark, tables_dir, "job_listings"))
-    return kept.select("listing_key", "post_id", "namespace", "ancestor", "processed_at")
+    listings = read_table(spark, tables_dir, "job_listings")
+    return runs.dedupe_listing_reruns(
+        listings.select("listing_key", "post_id", "namespace", "ancestor", "processed_at"))
 
 
 # Reference SQL (DuckDB) stating the results of the jobs above.

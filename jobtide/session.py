@@ -2,13 +2,14 @@
 
 Jobs that write tables (stores, quarantine, trend tables, stream sinks) put
 them below the folder the cluster names in ``spark.checkpoint.dir``, so the
-files outlive any single executor. A session without that setting (a local
-test run) gets a fresh folder of its own.
+files outlive any single executor. Only a session on a local master may leave
+that setting out; it gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,11 +38,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "jobtide",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Session with the library's defaults; extra ``conf`` entries win."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Session with the library's defaults; extra ``conf`` entries win.
+
+    The number of shuffle partitions is the cluster's own unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -49,12 +54,14 @@ def build_session(master: str = "local[*]", app_name: str = "jobtide",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only when unset."""
+    """The shared checkpoint folder; a fresh local one only when unset on a local master."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="jobtide-checkpoint-")
     sc.setCheckpointDir(configured)

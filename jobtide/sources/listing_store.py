@@ -88,7 +88,10 @@ class ListingStore:
         ids = keyed.select(block_of(F.col("post_id"), self.block_bits).alias(BLOCK)).where(F.col(BLOCK).isNotNull())
         blocks = [r[0] for r in ids.distinct().collect()]
         stored = self._stored_ids(namespace, ancestor, blocks)
-        return keyed.join(stored, "post_id", "left_anti").select(*schemas.JOB_LISTINGS.fieldNames())
+        # Listings of one post share a key; one stays. Those without a post id are told apart by their row.
+        unkeyed = F.when(F.col("post_id").isNull(), F.monotonically_increasing_id())
+        once = keyed.withColumn("_unkeyed", unkeyed).dropDuplicates(["post_id", "_unkeyed"])
+        return once.join(stored, "post_id", "left_anti").select(*schemas.JOB_LISTINGS.fieldNames())
 
     def append(self, listings: DataFrame, namespace: str = "default", ancestor: str = "root",
                origin: str = "new") -> DataFrame:
@@ -98,9 +101,7 @@ class ListingStore:
         reported are exactly the rows written, even though the anti join
         reads the store that the write then extends.
         """
-        listings = listings.persist()
         fresh = self.new_in_scope(listings, namespace, ancestor).withColumn(ORIGIN, F.lit(origin))
         fresh = fresh.checkpoint(eager=True)
-        listings.unpersist()
-        self._write(fresh, "append")
+        self._write(fresh.repartitionByRange("post_id"), "append")
         return fresh

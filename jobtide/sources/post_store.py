@@ -16,6 +16,8 @@ covers a narrow id range (its min/max statistics let point lookups skip it).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,11 +73,13 @@ class PostStore:
     def max_post_id(self) -> DataFrame:
         """One row (max_id): the highest stored post id, read from the newest block only.
 
-        The newest block comes from the partition values; the filter on it is
-        a partition filter, so only that block's files are scanned for ids.
+        The newest block is the highest of the store's folder names, which a
+        reader lists anyway; only that block's files are scanned for ids.
         """
-        newest = self.read().agg(F.max(BLOCK)).scalar()
-        return self.read().where(F.col(BLOCK) == newest).agg(F.max("post_id").alias("max_id"))
+        stored = self.read()
+        blocks = [int(m[1]) for m in (re.search(rf"/{BLOCK}=(-?\d+)/", f) for f in stored.inputFiles()) if m]
+        newest = stored.where(F.col(BLOCK) == max(blocks)) if blocks else stored
+        return newest.agg(F.max("post_id").alias("max_id"))
 
     def upsert(self, batch: DataFrame) -> int:
         """Merge ``batch`` (post columns plus ``ingest_seq``) into the store.
@@ -86,7 +90,9 @@ class PostStore:
         range; the merge (one row per post id) runs inside that partitioning
         and the merged blocks are written with a dynamic partition overwrite:
         Spark writes them to a staging folder of the job and swaps them in at
-        commit, so a failed job leaves the store as it was.
+        commit. A job that fails before its commit leaves the store as it was; one
+        that breaks off during the swap can leave a block out until the same batch
+        and the block's earlier rows are written again.
         """
         batch = batch.withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits)).cache()
         touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]

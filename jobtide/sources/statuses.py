@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide import schemas
 from jobtide.functions.time import parse_status_time
@@ -19,12 +20,27 @@ from jobtide.session import checkpoint_root
 REASONS = ("malformed", "missing_id", "bad_time")
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENDED = T.ArrayType(T.StructType([*schemas.STATUS_BODY.fields, T.StructField("_end", T.BooleanType())]))
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_j", F.from_json("body", schemas.STATUS_BODY))
+    """``raw`` with ``_j``: the parsed body, null unless the body is one JSON object and nothing else.
+
+    The body is parsed once, as the first element of an array that ends with a
+    marker. Trailing text breaks the array and a second value shifts the marker.
+    The generated row keeps later filters from parsing again.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',{"_end":true}]')), _ENDED, _STRICT)
+    rows = raw.withColumn("_a", F.explode(F.array(F.struct(whole.alias("v"))))).withColumn("_a", F.col("_a.v"))
+    ended = (F.size("_a") == 2) & F.get("_a", F.lit(1))["_end"]
+    return rows.withColumn("_j", F.when(ended, F.get("_a", F.lit(0)))).drop("_a")
 
 
-def _valid_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+def _other_json(body: Column) -> Column:
+    """Whether a body that is no object is still valid JSON: an array or a plain value."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
 
 
 def _post_columns(j: str = "_j") -> list[Column]:
@@ -50,7 +66,7 @@ def with_reason(raw: DataFrame) -> DataFrame:
     """
     p = _parsed(raw)
     j = F.col("_j")
-    reason = (F.when(~_valid_json(F.col("body")), F.lit("malformed"))
+    reason = (F.when(j.isNull() & ~_other_json(F.col("body")), F.lit("malformed"))
               .when(j.getField("id").isNull(), F.lit("missing_id"))
               .when(parse_status_time(j.getField("created_at")).isNull(), F.lit("bad_time")))
     extra = [c for c in raw.columns if c not in ("body",)]

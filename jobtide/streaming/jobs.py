@@ -9,36 +9,27 @@ id cursor: a restarted query resumes after the last committed batch.
   can set the batch's bad bodies aside in the same pass. The upsert keeps the
   row with the highest fetch id, so replaying a batch after a failure changes
   nothing.
-* ``start_listings`` turns each post into one listing in a ``ListingStore``.
-  Repeats are removed
-  with state per hash bucket of post ids that forgets ids once they fall
-  behind the 20-hour watermark, so the state stays bounded; the first
-  fetch's row is the listing.
+* ``start_listings`` turns each post into one listing in a ``ListingStore``,
+  which skips posts it already holds; the first fetch's row is the listing.
 * ``start_trends``   counts words and links per 20-hour window of post time.
-  Each post id counts once; counts are kept in state and appended to a
-  changelog table per batch, whose latest value per key is the result.
+  Each post id counts once; every batch appends its own counts, and their sum
+  is the result.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from jobtide import schemas, vocab
 from jobtide.functions import text as tx
 from jobtide.operators import extract, filters, ingest
 from jobtide.sources import statuses
 from jobtide.sources.listing_store import ListingStore
-from jobtide.sources.post_store import PostStore
+from jobtide.sources.post_store import DEFAULT_BLOCK_BITS, PostStore, block_of
 
-WATERMARK = "20 hours"
 WINDOW = "20 hours"
 
 
@@ -87,121 +78,87 @@ def start_ingest(spark: SparkSession, source_dir: str, store: PostStore, checkpo
     return _trigger(writer, available_now, interval).start()
 
 
-_LISTING_ROW = T.StructType([
-    T.StructField("post_id", T.LongType()), T.StructField("fetch_id", T.LongType()),
-    T.StructField("text", T.StringType()), T.StructField("author", T.StringType()),
-    T.StructField("urls", T.ArrayType(T.StringType())), T.StructField("city", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-])
-_LISTING_FIELDS = [f.name for f in _LISTING_ROW.fields]
-# Seen post ids of one bucket, with their event times in milliseconds.
-_SEEN = T.StructType([T.StructField("ids", T.ArrayType(T.LongType())),
-                      T.StructField("event_ms", T.ArrayType(T.LongType()))])
-DEDUPE_BUCKETS = 256
-
-
-def _first_fetches_of_bucket(key, frames, state):
-    """Emit each post of a bucket once, as its first fetch, within the watermark.
-
-    Rows older than the watermark are late and dropped; seen ids are kept
-    only while their event time is not older than the watermark, which is
-    exactly as long as a repeat of them could still arrive on time.
-    """
-    watermark = state.getCurrentWatermarkMs()
-    if state.exists:
-        ids, event_ms = state.get
-        seen = pd.Series(list(event_ms), index=list(ids), dtype="int64")
-    else:
-        seen = pd.Series([], dtype="int64")
-    seen = seen[seen >= watermark]
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows[rows["_event_ms"] >= watermark]
-    first = rows.sort_values("fetch_id", kind="stable").drop_duplicates("post_id", keep="first")
-    new = first[~first["post_id"].isin(seen.index)]
-    seen = pd.concat([seen, pd.Series(new["_event_ms"].to_numpy(), index=new["post_id"].to_numpy())])
-    if len(seen):
-        state.update(([int(i) for i in seen.index], [int(v) for v in seen.to_numpy()]))
-    else:
-        state.remove()
-    if len(new):
-        yield new[_LISTING_FIELDS]
-
-
-def first_fetches(parsed: DataFrame, buckets: int = DEDUPE_BUCKETS) -> DataFrame:
-    """Each post once, as its first fetch, within the 20-hour event-time watermark.
-
-    State is kept per hash bucket of post ids, so the Python function runs
-    once per bucket and batch and handles its rows as one pandas frame.
-    """
-    rows = parsed.where(F.col("created_at").isNotNull()).select(
-        *_LISTING_FIELDS, F.unix_millis("created_at").alias("_event_ms"),
-        F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket"))
-    return (rows.withWatermark("created_at", WATERMARK).groupBy("_bucket")
-            .applyInPandasWithState(_first_fetches_of_bucket, _LISTING_ROW, _SEEN, "append",
-                                    GroupStateTimeout.NoTimeout))
+def first_fetches(posts: DataFrame) -> DataFrame:
+    """Each post with a readable time once, as its first fetch in these rows."""
+    return ingest.union_batches([posts.where(F.col("created_at").isNotNull())])
 
 
 def start_listings(spark: SparkSession, source_dir: str, store: ListingStore, checkpoint: str,
                    available_now: bool = True, files_per_batch: int | None = None,
-                   interval: str = "20 hours", namespace: str = "default", ancestor: str = "root",
-                   buckets: int = DEDUPE_BUCKETS):
+                   interval: str = "20 hours", namespace: str = "default", ancestor: str = "root"):
     """Continuously append one listing per newly fetched post to ``store``.
 
-    Each batch's listings go through ``ListingStore.append``, which skips
-    posts already listed in the scope, so a replayed batch appends nothing.
-    ``buckets`` sets how many state groups hold the seen ids; size it so that
-    the posts of one watermark span divided by ``buckets`` stays in the tens
-    of thousands. Run ``start_quarantine`` on the same folder to set bad
-    bodies aside.
+    A post's first fetch in a batch is its listing, and ``ListingStore.append``
+    skips posts already listed in the scope, so neither a later fetch nor a
+    replayed batch appends anything. The store is the only memory, and only the
+    id blocks of a batch are read from it. Run ``start_quarantine`` on the same
+    folder to set bad bodies aside.
     """
-    parsed = statuses.normalize_statuses(read_feed_stream(spark, source_dir, files_per_batch))
-    firsts = first_fetches(parsed, buckets)
-    listings = firsts.select(*extract.listing_columns(F.current_timestamp()))
+    feed = read_feed_stream(spark, source_dir, files_per_batch)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch, namespace, ancestor, origin="stream")
+    def append_batch(raw: DataFrame, batch_id: int) -> None:
+        firsts = first_fetches(statuses.normalize_statuses(raw))
+        store.append(firsts.select(*extract.listing_columns(F.current_timestamp())), namespace, ancestor, origin="stream")
 
-    writer = listings.writeStream.outputMode("append").foreachBatch(append_batch) \
-        .option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def trend_items(parsed: DataFrame, stopwords=vocab.STOPWORDS) -> DataFrame:
+def trend_items(posts: DataFrame, stopwords=vocab.STOPWORDS) -> DataFrame:
     """(window_start, kind, item) rows: distinct words and every lower-cased link."""
-    win = F.window("created_at", WINDOW).getField("start").alias("window_start")
-    words = parsed.select(win, F.lit("word").alias("kind"),
-                          F.explode(tx.words(F.col("text"), stopwords)).alias("item"))
-    links = parsed.select(win, F.lit("url").alias("kind"), F.explode("urls").alias("item"))
-    links = links.where(F.col("item").isNotNull()).withColumn("item", F.lower("item"))
-    return words.unionByName(links)
-
+    words = F.transform(tx.words(F.col("text"), stopwords), lambda w: F.struct(F.lit("word").alias("kind"), w.alias("item")))
+    links = F.transform(F.filter("urls", lambda u: u.isNotNull()),
+                        lambda u: F.struct(F.lit("url").alias("kind"), F.lower(u).alias("item")))
+    none = F.array().cast("array<struct<kind:string,item:string>>")
+    items = F.concat(F.coalesce(words, none), F.coalesce(links, none))
+    return posts.select(F.window("created_at", WINDOW).getField("start").alias("window_start"),
+                        F.explode(items).alias("_item")).select("window_start", "_item.kind", "_item.item")
 
-def start_trends(spark: SparkSession, source_dir: str, changelog_path: str, checkpoint: str,
-                 available_now: bool = True, files_per_batch: int | None = None,
-                 interval: str = "20 hours"):
-    """Continuously count words and links per window into a changelog table.
 
-    Every batch appends the keys it changed with their new totals, in a
-    partition of its own batch id (rewritten if the batch is replayed).
-    """
-    parsed = statuses.normalize_statuses(read_feed_stream(spark, source_dir, files_per_batch))
-    once = parsed.where(F.col("created_at").isNotNull()).dropDuplicates(["post_id"])
-    counts = trend_items(once).groupBy("window_start", "kind", "item").agg(F.count(F.lit(1)).alias("count"))
+COUNTED = "post_id bigint, batch_id bigint, id_block bigint"
+COUNTS = "window_start timestamp, kind string, item string, count bigint, batch_id bigint"
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changelog_path))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_changes) \
-        .option("checkpointLocation", checkpoint)
+def start_trends(spark: SparkSession, source_dir: str, counts_path: str, checkpoint: str,
+                 available_now: bool = True, files_per_batch: int | None = None,
+                 interval: str = "20 hours", block_bits: int = DEFAULT_BLOCK_BITS):
+    """Continuously count words and links per window into a table of partial counts.
+
+    Each batch counts the posts that no earlier batch has counted, as their first
+    fetch, and appends its counts. Which posts were counted is kept in a table by
+    block of the time-ordered post id, so a batch reads only the blocks it
+    touches. Both tables are partitioned by batch, and a replayed batch ignores
+    and rewrites its own partitions, so it counts nothing twice.
+    """
+    feed = read_feed_stream(spark, source_dir, files_per_batch)
+    counted_path = f"{counts_path}_posts"
+
+    def write(rows: DataFrame, path: str, batch_id: int, *layout: str) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *layout).parquet(path))
+
+    write(spark.createDataFrame([], "post_id bigint, id_block bigint"), counted_path, -1, "id_block")
+
+    def count_batch(raw: DataFrame, batch_id: int) -> None:
+        firsts = (first_fetches(statuses.normalize_statuses(raw).select("post_id", "fetch_id", "text", "urls", "created_at"))
+                  .withColumn("id_block", block_of(F.col("post_id"), block_bits)).persist())
+        blocks = [row[0] for row in firsts.select("id_block").distinct().collect()]  # one number per block
+        counted = (spark.read.schema(COUNTED).parquet(counted_path)
+                   .where((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks)).select("post_id"))
+        new = firsts.join(counted, "post_id", "left_anti")
+        counts = trend_items(new).groupBy("window_start", "kind", "item").agg(F.count(F.lit(1)).alias("count"))
+        write(counts, counts_path, batch_id)
+        write(new.select("post_id", "id_block"), counted_path, batch_id, "id_block")
+        firsts.unpersist()
+
+    writer = feed.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_trend_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """Latest count per (window_start, kind, item) of a trend changelog."""
-    log = spark.read.parquet(changelog_path)
-    latest = log.groupBy("window_start", "kind", "item").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.select("window_start", "kind", "item", F.col("count").cast("bigint"))
+def read_trends(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Total count per (window_start, kind, item) over all batches."""
+    counts = spark.read.schema(COUNTS).parquet(counts_path)
+    return counts.groupBy("window_start", "kind", "item").agg(F.sum("count").alias("count"))
 
 
 def paths(root: str) -> dict[str, str]:
@@ -209,8 +166,3 @@ def paths(root: str) -> dict[str, str]:
     names = ("store", "quarantine", "listings", "trends", "ckpt_ingest", "ckpt_quarantine",
              "ckpt_listings", "ckpt_trends")
     return {n: os.path.join(root, n) for n in names}
-
-
-# The pandas functions above run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -90,14 +90,12 @@ def test_listings_restart_keeps_first_fetch_once(spark):
     jobs.start_quarantine(spark, src, p["quarantine"], p["ckpt_quarantine"], files_per_batch=1).awaitTermination()
     set_aside = spark.read.parquet(p["quarantine"]).select("fetch_id", "reason", "body").collect()
     assert sorted(map(tuple, set_aside)) == [(3, "malformed", "{broken")]
-    changelogs = [f for _, _, fs in os.walk(p["ckpt_listings"]) for f in fs if f.endswith(".changelog")]
-    assert changelogs
     out = store.read().collect()
     ids = sorted(r.post_id for r in out)
     assert ids == sorted(set(ids))
     texts = {r.post_id: r.text for r in out}
     assert texts[2] == "Hiring a chef in San Francisco #Hiring"
-    assert {1, 2, 5, 6} <= set(ids) and 9 not in ids
+    assert set(ids) == {1, 2, 5, 6, 9}
 
 
 def test_trends_restart_counts_each_post_once(spark):
@@ -110,8 +108,22 @@ def test_trends_restart_counts_each_post_once(spark):
         write_file(spark, src, rows)
     jobs.start_trends(spark, src, p["trends"], p["ckpt_trends"], files_per_batch=1).awaitTermination()
     got = {(r.window_start.replace(tzinfo=None), r.kind, r.item): r["count"]
-           for r in jobs.read_trend_changelog(spark, p["trends"]).collect()}
+           for r in jobs.read_trends(spark, p["trends"]).collect()}
     first_window = dt.datetime(2025, 6, 1, 0)
     assert got[(first_window, "word", "chef")] == 3
     assert got[(first_window, "url", "http://x/2")] == 1
     assert sum(v for (w, k, _), v in got.items() if k == "url") == 5
+
+
+def test_first_fetch_counts_within_one_batch(spark):
+    """Two fetches of a post in one batch, the later one in a larger file: the first one's words and links count."""
+    root = tempfile.mkdtemp(prefix="run-")
+    src, p = os.path.join(root, "landing"), jobs.paths(os.path.join(root, "s"))
+    later = [(12, 0, body(7, 1, text="later words " * 50))] + [(20 + i, 0, body(20 + i, 1, text="")) for i in range(30)]
+    write_file(spark, src, later)
+    write_file(spark, src, [(11, 0, body(7, 1, text="first chef"))])
+    jobs.start_trends(spark, src, p["trends"], p["ckpt_trends"]).awaitTermination()
+    write_file(spark, src, [(99, 0, body(7, 1, text="much later"))])
+    jobs.start_trends(spark, src, p["trends"], p["ckpt_trends"]).awaitTermination()
+    words = {r.item for r in jobs.read_trends(spark, p["trends"]).where("kind = 'word'").collect()}
+    assert words == {"first", "chef"}
