@@ -85,8 +85,9 @@ class ByteBpe:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
-        self.pieces = ChunkMemory(lambda pieces: map(self._merge, pieces))
-        self.chunks = ChunkMemory(lambda chunks: map(self._split, chunks))
+        # Merging a piece costs far more than putting a chunk together, so more pieces are remembered.
+        self.pieces = ChunkMemory(lambda pieces: map(self._merge, pieces), 750_000)
+        self.chunks = ChunkMemory(lambda chunks: map(self._split, chunks), 250_000)
 
     def _merge(self, piece: str) -> bytes:
         ids = merge_bytes(piece.encode(), self.ranks)

@@ -27,8 +27,8 @@ LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 class ChunkMemory:
     """What ``make`` (from a list of chunks to their values) has said about each chunk."""
 
-    def __init__(self, make: Callable[[list[str]], Iterator]):
-        self.make = make
+    def __init__(self, make: Callable[[list[str]], Iterator], most: int = MAX_CHUNKS):
+        self.make, self.most = make, most
         self.known: dict = {}
 
     def values(self, chunks: list[str]) -> list:
@@ -39,7 +39,7 @@ class ChunkMemory:
             new = list({c for c in chunks if c not in known})
         fresh = dict(zip(new, self.make(new)))
         values = [known[c] if c in known else fresh[c] for c in chunks]
-        if len(known) + len(fresh) > MAX_CHUNKS:
+        if len(known) + len(fresh) > self.most:
             known.clear()
         known.update((c, v) for c, v in fresh.items() if len(c) <= LONGEST_KEPT)
         return values
