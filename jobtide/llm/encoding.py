@@ -2,14 +2,16 @@
 
 A tokenizer splits a text into pieces before it merges anything, and none of
 these pieces reaches across the cuts made here: before a space that leads into
-a word, and around longer runs of white space. So a text's ids are those of its
-chunks in order, and a chunk that was seen before need not be encoded again.
+a word, between a word and the punctuation after it (but for an apostrophe), and
+around longer runs of white space. So a text's ids are those of its chunks in
+order, and a chunk that was seen before need not be encoded again.
 The memory for chunks is bounded; it is emptied when full.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,7 +21,8 @@ from tokenizers import Tokenizer
 
 # Unicode's White_Space characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
-CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PUNCTUATION = r"!-&(-/:-@\[-`{-~"  # of ASCII, without the apostrophe
+CHUNKS = re.compile(f" ?[^\\W_]++(?![^{SPACE}{PUNCTUATION}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MAX_CHUNKS = 1_000_000
 LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 
@@ -52,11 +55,14 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-        def encoded(chunks):
-            return tokenizer.encode_batch(chunks, add_special_tokens=False)
+        def ids(chunks):  # the fast form leaves out the positions
+            encoded = (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+            return (struct.pack(f"<{len(e)}I", *e) for e in encoded)
 
-        self._ids = ChunkMemory(lambda chunks: (np.array(e.ids, "<u4").tobytes() for e in encoded(chunks)))
-        self._starts = ChunkMemory(lambda chunks: (tuple(a for a, _ in e.offsets) for e in encoded(chunks)))
+        def starts(chunks):
+            return (tuple(a for a, _ in e.offsets) for e in tokenizer.encode_batch(chunks, add_special_tokens=False))
+
+        self._ids, self._starts = ChunkMemory(ids), ChunkMemory(starts)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
