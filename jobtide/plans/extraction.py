@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide import schemas
 from jobtide.operators import extract, filters
 from jobtide.plans import sql_parts as _q
 from jobtide.session import output_path
+from jobtide.sources.listing_store import ListingStore
 from jobtide.sources.tables import read_table, scan_scoped as _scan_scoped, table_path
 
 RUN_TS = "2025-07-29 12:00:00"
@@ -69,6 +71,16 @@ def build_listings(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
     return extract.build_listings(_tweets(spark, tables_dir), run_ts)
 
 
+def extract_recent(posts: DataFrame, store: ListingStore, run_ts=RUN_TS, hours: int = LOOKBACK_HOURS,
+                   namespace: str = "default", ancestor: str = "root") -> DataFrame:
+    """The main extraction run: append a listing for each recent post that has none in the scope.
+
+    Returns the appended listings. Running again with the same posts appends nothing.
+    """
+    recent = filters.recent_posts(posts, run_ts, hours)
+    return store.append(extract.build_listings(recent, run_ts), namespace, ancestor).select(*schemas.LISTING_COLUMNS)
+
+
 def first_text_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.first_text_url(_tweets(spark, tables_dir))
 

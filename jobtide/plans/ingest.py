@@ -142,7 +142,7 @@ def backfill_into_store(spark: SparkSession, store: PostStore, raw_feed: DataFra
     capped = backfill.cap_per_slice(slices, cap).checkpoint(eager=True)
     grid = backfill.slice_grid(spark, cities, start, end)
     kept = posts.join(capped.select("post_id").distinct(), "post_id", "left_semi")
-    store.upsert(kept)
+    store.upsert(kept.withColumn("source", F.lit("backfill")))
     counts = backfill.slice_counts(capped, grid)
     if report_path:
         counts.write.mode("overwrite").parquet(report_path)

@@ -30,8 +30,9 @@ BLOCK = "id_block"
 # 18.6 hours of posts, share a block.
 DEFAULT_BLOCK_BITS = 48
 
+# Every column of a stored post, its scope and write time included, then the store's own.
 STORE_SCHEMA = T.StructType(
-    [f for f in schemas.TWEETS.fields if f.name in schemas.POST_COLUMNS]
+    list(schemas.TWEETS.fields)
     + [T.StructField(SEQ, T.LongType(), True), T.StructField(BLOCK, T.LongType(), True)]
 )
 
@@ -41,12 +42,22 @@ def block_of(post_id, block_bits: int):
 
 
 class PostStore:
-    """A post store at ``path``, partitioned into id blocks of ``2**block_bits`` ids."""
+    """A post store at ``path``, partitioned into id blocks of ``2**block_bits`` ids.
 
-    def __init__(self, spark: SparkSession, path: str, block_bits: int = DEFAULT_BLOCK_BITS):
+    Rows that come without a scope, source or write time get the store's
+    ``namespace``, ``ancestor`` and ``source`` and the current time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, block_bits: int = DEFAULT_BLOCK_BITS,
+                 namespace: str = "default", ancestor: str = "root", source: str = "poll"):
         self.spark = spark
         self.path = path
         self.block_bits = block_bits
+        self._defaults = {"stored_at": F.current_timestamp(), "source": F.lit(source),
+                          "namespace": F.lit(namespace), "ancestor": F.lit(ancestor)}
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({c: v for c, v in self._defaults.items() if c not in rows.columns})
 
     def _write(self, rows: DataFrame, overwrite_touched: bool) -> None:
         laid = rows.select(*STORE_SCHEMA.fieldNames()[:-1]).withColumn(
@@ -58,7 +69,7 @@ class PostStore:
 
     def create(self, posts: DataFrame) -> "PostStore":
         """Write ``posts`` as the initial store; rows get no write sequence."""
-        rows = posts.select(*schemas.POST_COLUMNS).withColumn(SEQ, F.lit(None).cast("bigint"))
+        rows = self._complete(posts).select(*schemas.TWEETS.fieldNames()).withColumn(SEQ, F.lit(None).cast("bigint"))
         self._write(rows.repartitionByRange("post_id"), overwrite_touched=False)
         return self
 
@@ -94,12 +105,12 @@ class PostStore:
         that breaks off during the swap can leave a block out until the same batch
         and the block's earlier rows are written again.
         """
-        batch = batch.withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits)).cache()
+        batch = self._complete(batch).withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits)).cache()
         touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
         if not touched:
             batch.unpersist()
             return 0
-        cols = list(schemas.POST_COLUMNS) + [SEQ]
+        cols = schemas.TWEETS.fieldNames() + [SEQ]
         current = self.read().where(F.col(BLOCK).isin(touched))
         both = current.select(*cols).unionByName(batch.select(*cols)).repartitionByRange("post_id")
         self._write(latest_per_post(both), overwrite_touched=True)

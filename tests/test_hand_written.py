@@ -7,12 +7,16 @@ import io
 import os
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from jobtide import schemas
-from jobtide.operators import ingest
+from jobtide.operators import ingest, reports
 from jobtide.plans import extraction
 from jobtide.session import scratch_path
 from jobtide.sources import statuses
 from jobtide.sources.listing_store import ListingStore
+from jobtide.sources.post_store import PostStore
+from jobtide.sources.tables import read_table, scan_scoped
 
 START = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -63,3 +67,40 @@ def test_extraction_shuffles_nothing(spark, small_dir):
     with redirect_stdout(plan):
         extraction.build_listings(spark, small_dir).explain()
     assert "Exchange" not in plan.getvalue()
+
+
+def posts(spark, rows):
+    """Made-up posts from dicts; columns that a dict leaves out are null."""
+    return spark.createDataFrame([tuple(r.get(f) for f in schemas.TWEETS.fieldNames()) for r in rows], schemas.TWEETS)
+
+
+def test_reposts_differ_only_in_case_links_and_mentions(spark):
+    texts = ["Hiring @ann http://a.b/1", "hiring @BOB https://c.d", "hiring  @bob http://c.d", " \n", " \n", None, None]
+    rows = posts(spark, [{"post_id": i, "text": t, "author": "x" if i < 2 else None} for i, t in enumerate(texts, 1)])
+    assert sorted(map(tuple, reports.repost_clusters(rows).collect())) == [(1, 1, 2, 1), (2, 1, 2, 1)]
+
+
+def test_title_spellings_count_as_one_title_once_a_post(spark):
+    rows = posts(spark, [{"post_id": 1, "text": "DevOps, dev ops and VicePresident/", "created_at": START},
+                         {"post_id": 2, "text": "dev\tOPS", "created_at": START}, {"post_id": 3, "text": "devops"}])
+    assert {r.title: r["count"] for r in reports.title_trends(rows).collect()} == {"dev ops": 2, "vice president/": 1}
+
+
+def test_busiest_accounts_are_ranked_with_ties_by_name(spark):
+    rows = posts(spark, [{"post_id": i, "author": a, "city": "Oakland", "text": "t", "created_at": START}
+                         for i, a in enumerate(["b", "a", "c", "c", "", None])])
+    found = reports.hiring_accounts(rows, k=2).orderBy("rank").collect()
+    assert [(r.rank, r.account, r.listings) for r in found] == [(1, "c", 2), (2, "a", 1)]
+    assert found[0].week == dt.date(2025, 5, 26)
+
+
+def test_post_store_keeps_the_scope_of_its_posts(spark, small_dir):
+    given = read_table(spark, small_dir, "tweets")
+    store = PostStore(spark, scratch_path(spark, "posts")).create(given)
+    new = given.agg((F.max("post_id") + 1).alias("post_id")).select(
+        "post_id", *[F.lit(None).cast(schemas.TWEETS[c].dataType).alias(c) for c in schemas.POST_COLUMNS[1:]],
+        F.lit(1).cast("bigint").alias(ingest.SEQ))
+    store.upsert(new)
+    scoped = given.where("namespace = 'default' and ancestor = 'root'").count()
+    assert scan_scoped(spark, store.path).count() == scoped + 1
+    assert scan_scoped(spark, store.path, "ns1").count() == given.where("namespace = 'ns1' and ancestor = 'root'").count()

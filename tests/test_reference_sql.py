@@ -7,6 +7,7 @@ import pytest
 from jobtide.plans import enrichment as en
 from jobtide.plans import extraction as ex
 from jobtide.plans import ingest as ig
+from jobtide.plans import reports as rp
 from jobtide.plans import search as se
 from jobtide.plans import trends as tr
 
@@ -52,6 +53,10 @@ CASES = {
     "location_job_facets": (se.location_job_facets, se.LOCATION_JOB_FACETS_SQL),
     "answer_search_requests": (se.answer_search_requests, se.ANSWER_SEARCH_REQUESTS_SQL),
     "dedupe_listing_reruns": (se.dedupe_listing_reruns, se.DEDUPE_LISTING_RERUNS_SQL),
+    "title_trends_per_window": (rp.title_trends_per_window, rp.TITLE_TRENDS_PER_WINDOW_SQL),
+    "hiring_accounts_per_city": (rp.hiring_accounts_per_city, rp.HIRING_ACCOUNTS_PER_CITY_SQL),
+    "repost_clusters": (rp.repost_clusters, rp.REPOST_CLUSTERS_SQL),
+    "audit_stored_listings": (rp.audit_stored_listings, rp.AUDIT_STORED_LISTINGS_SQL),
     "pick_entities": (en.pick_entities, en.PICK_ENTITIES_SQL),
     "enrich_listings": (en.enrich_listings, en.ENRICH_LISTINGS_SQL),
     "enrich_listings_with_entities": (en.enrich_listings_with_entities, en.ENRICH_LISTINGS_WITH_ENTITIES_SQL),
