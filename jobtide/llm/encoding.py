@@ -5,14 +5,14 @@ these pieces reaches across the cuts made here: before a space that leads into
 a word, between a word and the punctuation after it (but for an apostrophe), and
 around longer runs of white space. So a text's ids are those of its chunks in
 order, and a chunk that was seen before need not be encoded again.
-The memory for chunks is bounded; it is emptied when full.
+The memory for chunks is bounded; what was not used lately is dropped.
 """
 
 from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,24 +28,29 @@ LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 
 
 class ChunkMemory:
-    """What ``make`` (from a list of chunks to their values) has said about each chunk."""
+    """What ``make`` (from a list of chunks to their values) has said about each chunk.
 
-    def __init__(self, make: Callable[[list[str]], Iterator], most: int = MAX_CHUNKS):
+    Values are kept in two halves. When the recent half is full it becomes the older
+    one, whose own values are dropped unless they were asked for since.
+    """
+
+    def __init__(self, make: Callable[[list[str]], Iterable], most: int = MAX_CHUNKS):
         self.make, self.most = make, most
-        self.known: dict = {}
+        self.recent: dict = {}
+        self.older: dict = {}
 
     def values(self, chunks: list[str]) -> list:
-        known = self.known
-        try:
-            return [known[c] for c in chunks]
-        except KeyError:
-            new = list({c for c in chunks if c not in known})
-        fresh = dict(zip(new, self.make(new)))
-        values = [known[c] if c in known else fresh[c] for c in chunks]
-        if len(known) + len(fresh) > self.most:
-            known.clear()
-        known.update((c, v) for c, v in fresh.items() if len(c) <= LONGEST_KEPT)
-        return values
+        values = list(map(self.recent.get, chunks))
+        if None not in values:
+            return values
+        missing = {c for c, v in zip(chunks, values) if v is None}
+        found = {c: self.older[c] for c in missing if c in self.older}
+        new = [c for c in missing if c not in found]
+        found.update(zip(new, self.make(new)))
+        if len(self.recent) + len(found) > self.most // 2:
+            self.older, self.recent = self.recent, {}
+        self.recent.update((c, v) for c, v in found.items() if len(c) <= LONGEST_KEPT)
+        return [found[c] if v is None else v for c, v in zip(chunks, values)]
 
 
 class TextEncoder:
@@ -55,12 +60,14 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-        def ids(chunks):  # the fast form leaves out the positions
-            encoded = (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+        # Chunks are short: one call for each takes half the processor time of the library's batches,
+        # whose threads mostly wait.
+        def ids(chunks):
+            encoded = (tokenizer.encode(c, add_special_tokens=False).ids for c in chunks)
             return (struct.pack(f"<{len(e)}I", *e) for e in encoded)
 
         def starts(chunks):
-            return (tuple(a for a, _ in e.offsets) for e in tokenizer.encode_batch(chunks, add_special_tokens=False))
+            return (tuple(a for a, _ in tokenizer.encode(c, add_special_tokens=False).offsets) for c in chunks)
 
         self._ids, self._starts = ChunkMemory(ids), ChunkMemory(starts)
 
