@@ -1,11 +1,9 @@
 """Entity tagging from a name list, entity picks, and listing enrichment.
 
-Tagging joins post tokens to the tokens of listed names. Every name token
-row carries its offset inside the name, so a text token matching it proposes
-a start position; a start position where all of a name's tokens matched is a
-match. The join key is the token itself, so nothing pairs posts with names
-wholesale, and a long post only produces rows for tokens that occur in some
-name.
+Tagging joins each token of a post, with the few tokens after it, to the
+listed names that start with it, and compares the rest of the name in the same
+row. So nothing pairs posts with names wholesale, and only full matches are
+grouped.
 """
 
 from __future__ import annotations
@@ -19,37 +17,22 @@ ORGANIZATION = "ORGANIZATION"
 LOCATION = "LOCATION"
 
 
-def name_tokens(names: DataFrame) -> DataFrame:
-    """One row per token of each listed name: name, type, offset, token, size."""
-    toks = names.select("name", "type", tx.tokens(F.col("name")).alias("_toks"))
-    toks = toks.where(F.size("_toks") > 0)
-    return toks.select("name", "type", F.size("_toks").alias("n_tokens"),
-                       F.posexplode("_toks").alias("offset", "token"))
-
-
-def post_tokens(posts: DataFrame, key: str = "post_id", text_col: str = "text") -> DataFrame:
-    """One row per token of each text: key, token position, lower-cased token."""
-    return posts.where(F.col(text_col).isNotNull()).select(
-        key, F.posexplode(tx.tokens(F.col(text_col))).alias("token_pos", "token"))
-
-
 def gazetteer_matches(posts: DataFrame, names: DataFrame, key: str = "post_id",
                       text_col: str = "text") -> DataFrame:
     """Every (key, start position, name) where all tokens of a listed name match.
 
-    The name-token table is a dimension (a fixed list or a learned lexicon);
-    the planner broadcasts it when its measured size allows and otherwise
-    shuffles both sides on the token.
+    The name list is a dimension (fixed, or a learned lexicon); the planner
+    broadcasts it when its measured size allows and otherwise shuffles both
+    sides on the first token.
     """
-    toks = post_tokens(posts, key, text_col)
-    nt = name_tokens(names)
-    hits = toks.join(nt, "token").select(
-        key, (F.col("token_pos") - F.col("offset")).alias("pos"), "name", "type", "n_tokens", "offset")
-    hits = hits.where(F.col("pos") >= 0)
-    full = (hits.groupBy(key, "pos", "name", "type", "n_tokens")
-            .agg(F.count_distinct("offset").alias("_hit"))
-            .where(F.col("_hit") == F.col("n_tokens")))
-    return full.drop("_hit")
+    listed = names.select("name", "type", tx.tokens(F.col("name")).alias("_name")).where(F.size("_name") > 0)
+    longest = F.coalesce(listed.agg(F.max(F.size("_name"))).scalar(), F.lit(1))
+    toks = posts.where(F.col(text_col).isNotNull()).select(key, tx.tokens(F.col(text_col)).alias("_all"))
+    toks = toks.select(key, "_all", F.posexplode("_all").alias("pos", "token"))
+    toks = toks.select(key, "pos", "token", F.slice("_all", F.col("pos") + 1, longest).alias("_ahead"))
+    hits = toks.join(listed.withColumn("token", F.get("_name", F.lit(0))), "token")
+    hits = hits.where(F.slice("_ahead", F.lit(1), F.size("_name")) == F.col("_name"))
+    return hits.select(key, "pos", "name", "type", F.size("_name").alias("n_tokens"))
 
 
 def tag_entities(posts: DataFrame, names: DataFrame, key: str = "post_id",

@@ -34,10 +34,16 @@ def _run_hours(runs: DataFrame) -> DataFrame:
 
 
 def window_posts(posts: DataFrame, runs: DataFrame, extra=()) -> DataFrame:
-    """(run_id, post_id, *extra) for every post inside a run's window."""
+    """(run_id, post_id, *extra) for every post inside a run's window.
+
+    Posts from before the first window or after the last one go before anything
+    is worked out for them.
+    """
     hours = _run_hours(runs)
     ct = F.col("created_at")
-    p = posts.where(ct.isNotNull()).select("post_id", "created_at", *extra,
+    first, last = (hours.agg(end("hour")).scalar() for end in (F.min, F.max))
+    near = (ct >= F.timestamp_seconds(first * _HOUR)) & (ct < F.timestamp_seconds((last + 1) * _HOUR))
+    p = posts.where(near).select("post_id", "created_at", *extra,
                                            F.floor(F.unix_seconds(ct) / F.lit(_HOUR)).cast("bigint").alias("hour"))
     j = p.join(hours, "hour")
     inside = (whole_seconds(ct) > (F.col("run_at") - F.make_interval(hours=F.col("hours")))) & (ct <= F.col("run_at"))
@@ -67,7 +73,7 @@ def trend_snapshots_per_run(runs: DataFrame, posts: DataFrame, k: int = 10,
                             stopwords=vocab.STOPWORDS) -> DataFrame:
     """(run_id, rank, word, percent): each run's top words over its window posts.
 
-    Words are extracted per post before the window join, and the per-run
+    Words are extracted once per post in any window, and the per-run
     top k is a window group limit, so only k rows per run and task move.
     """
     pr = parsed_runs(runs)

@@ -90,35 +90,35 @@ def _request_shape(requests: DataFrame) -> DataFrame:
         job_any.alias("job_any"), loc_any.alias("loc_any"))
 
 
+def _count_and_first(rows: DataFrame, job: bool, location: bool) -> DataFrame:
+    """Matches and first listing per title, location, both or neither.
+
+    The first listing has the greatest company, then the smallest post id and key.
+    Grouping by company first finds it without sorting listings.
+    """
+    keys = ["job"] * job + ["loc"] * location
+    place = F.struct(F.col("post_id").isNull(), F.col("post_id"), F.col("listing_key"))
+    companies = rows.groupBy(*keys, "company").agg(F.count(F.lit(1)).alias("matches"), F.min(place).alias("_first"))
+    greatest = F.struct(F.col("company").isNotNull(), F.col("company"))
+    none = F.lit(None).cast("string")
+    return companies.groupBy(*keys).agg(
+        F.sum("matches").alias("matches"), F.max_by("_first", greatest)["listing_key"].alias("first_key")).select(
+        F.lit(not job).alias("job_any"), F.lit(not location).alias("loc_any"), (F.col("job") if job else none).alias("job"),
+        (F.col("loc") if location else none).alias("loc"), "matches", "first_key")
+
+
 def search_facets(final: DataFrame) -> DataFrame:
     """Matches and first listing for every shape a search can take.
 
     Shapes: (title, location), (any, location), (title, any), (any, any).
-    The first listing is the one with the smallest search rank.
     """
-    ranked = with_global_rank(final.select("listing_key", "post_id", "company", "location", "job_titles"),
-                              company_order(True), rank_col="_srank")
-    best = F.min(F.struct(F.col("_srank"), F.col("listing_key"))).getField("listing_key")
-    titled = ranked.select("listing_key", "_srank", "location",
-                           F.explode(F.array_distinct("job_titles")).alias("job"))
-    both = (titled.where(F.col("location").isNotNull())
-            .groupBy(F.col("job"), F.col("location").alias("loc"))
-            .agg(F.count(F.lit(1)).alias("matches"), best.alias("first_key"))
-            .withColumn("job_any", F.lit(False)).withColumn("loc_any", F.lit(False)))
-    by_job = (titled.groupBy("job").agg(F.count(F.lit(1)).alias("matches"), best.alias("first_key"))
-              .withColumn("loc", F.lit(None).cast("string"))
-              .withColumn("job_any", F.lit(False)).withColumn("loc_any", F.lit(True)))
-    by_loc = (ranked.where(F.col("location").isNotNull())
-              .groupBy(F.col("location").alias("loc"))
-              .agg(F.count(F.lit(1)).alias("matches"), best.alias("first_key"))
-              .withColumn("job", F.lit(None).cast("string"))
-              .withColumn("job_any", F.lit(True)).withColumn("loc_any", F.lit(False)))
-    everything = (ranked.agg(F.count(F.lit(1)).alias("matches"), best.alias("first_key"))
-                  .withColumn("job", F.lit(None).cast("string")).withColumn("loc", F.lit(None).cast("string"))
-                  .withColumn("job_any", F.lit(True)).withColumn("loc_any", F.lit(True)))
-    cols = ["job_any", "loc_any", "job", "loc", "matches", "first_key"]
-    return (both.select(*cols).unionByName(by_job.select(*cols))
-            .unionByName(by_loc.select(*cols)).unionByName(everything.select(*cols)))
+    rows = final.select("listing_key", "post_id", "company", F.col("location").alias("loc"), "job_titles")
+    titled = rows.withColumn("job", F.explode(F.array_distinct("job_titles")))
+    placed = F.col("loc").isNotNull()
+    return (_count_and_first(titled.where(placed), True, True)
+            .unionByName(_count_and_first(titled, True, False))
+            .unionByName(_count_and_first(rows.where(placed), False, True))
+            .unionByName(_count_and_first(rows, False, False)))
 
 
 def answer_search_requests(requests: DataFrame, final: DataFrame) -> DataFrame:

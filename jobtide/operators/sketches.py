@@ -1,10 +1,7 @@
 """Approximate trend statistics with bounded memory per task.
 
 * Distinct words per day: HyperLogLog++ (``approx_count_distinct``).
-* Frequent links: Misra-Gries summaries. Each task keeps at most ``k``
-  counters (k = ceil(1/eps)), summaries are merged by summing and pruning,
-  and every estimate undercounts by at most N/(k+1) <= eps * N
-  (Agarwal et al., "Mergeable Summaries", 2012).
+* Frequent links: a mergeable frequent-items sketch (``approx_top_k``).
 * Frequent word pairs: a pair can only be frequent if both its words are,
   so pairs are formed only among each post's frequent words (the a-priori
   property), which keeps the pair table far below the full quadratic one.
@@ -14,10 +11,7 @@
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,45 +31,18 @@ def approx_distinct_words_per_day(posts: DataFrame, rsd: float = 0.01,
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _misra_gries(k: int, key: str):
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            acc = acc.add(batch[key].value_counts(), fill_value=0)
-            if len(acc) > 2 * k:
-                acc = _prune(acc, k)
-        acc = _prune(acc, k)
-        yield pd.DataFrame({key: acc.index.astype(str), "count": acc.values.astype("int64")})
-    return summarize
-
-
-def frequent_items(items: DataFrame, key: str, eps: float) -> DataFrame:
-    """(key, est_count): merged Misra-Gries summary with at most ceil(1/eps) counters."""
-    k = math.ceil(1.0 / eps)
-    local = items.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _misra_gries(k, key), schema=f"{key} string, count long")
-    merged = local.groupBy(key).agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
-    pruned = merged.select(key, (F.col("count") - cut).alias("est_count"))
-    return pruned.where(F.col("est_count") > 0)
-
-
 def approx_top_urls(posts: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
-    """(url, est_count): every link with count >= phi*N, none below (phi-eps)*N."""
+    """(url, est_count): every link with count >= phi*N, none below (phi-eps)*N.
+
+    A sketch that tracks m items is wrong by at most 3.5 * N / m, so m is chosen
+    to keep that within half of eps, and the threshold lies in the middle.
+    """
     links = trends.post_urls(posts)
-    total = links.agg(F.count(F.lit(1))).scalar()
-    est = frequent_items(links, "url", eps)
-    return est.where(F.col("est_count") >= F.lit(phi - eps) * total).select(
+    most = math.ceil(1 / (phi - eps)) + 1  # no more links can have such a share
+    top = F.call_function("approx_top_k", F.col("url"), F.lit(most), F.lit(max(most, math.ceil(7 / eps))))
+    found = links.agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+    listed = found.select("_total", F.inline("_top").alias("url", "est_count"))
+    return listed.where(F.col("url").isNotNull() & (F.col("est_count") >= F.lit(phi - eps / 2) * F.col("_total"))).select(
         "url", F.col("est_count").cast("double").alias("est_count"))
 
 
@@ -99,8 +66,3 @@ def approx_pair_counts(posts: DataFrame, phi: float = 0.002, eps: float = 0.0002
     counts = pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("_c"))
     return counts.where(F.col("_c") >= F.lit(phi) * total).select(
         "w1", "w2", F.col("_c").cast("double").alias("est_count"))
-
-
-# The pandas functions above run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
