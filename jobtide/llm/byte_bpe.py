@@ -85,16 +85,11 @@ class ByteBpe:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
-        # Merging a piece costs far more than putting a chunk together, so more pieces are remembered.
-        self.pieces = ChunkMemory(lambda pieces: map(self._merge, pieces), 750_000)
-        self.chunks = ChunkMemory(lambda chunks: map(self._split, chunks), 250_000)
-
-    def _merge(self, piece: str) -> bytes:
-        ids = merge_bytes(piece.encode(), self.ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self.chunks = ChunkMemory(lambda chunks: map(self._split, chunks))
 
     def _split(self, chunk: str) -> bytes:
-        return b"".join(self.pieces.values(self.pattern.findall(chunk)))
+        ids = [i for piece in self.pattern.findall(chunk) for i in merge_bytes(piece.encode(), self.ranks)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; no special tokens."""
