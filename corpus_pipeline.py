@@ -35,8 +35,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents placed in sequences of equal length."""
-    return packing.packed_digests(docs)
+    """Pieces of documents, with their token ids, placed in sequences of equal length."""
+    return packing.pack_sequences(docs)
 
 
 STAGES = [

@@ -116,13 +116,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, separa
         packed, "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
 
 
-def packed_digests(docs: DataFrame) -> DataFrame:
-    """Documents packed into sequences of 1024 ids, each piece with its length and digest."""
+def pack_sequences(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 1024 ids: each piece with its ids, their number and their digest."""
     pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"),
-                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed; see :func:`packed_digests`."""
-    return packed_digests(read_table(spark, tables_dir))
+    """Where the pieces of all documents are packed, with digests in place of their ids."""
+    return pack_sequences(read_table(spark, tables_dir)).drop("ids")

@@ -254,3 +254,12 @@ def test_pipeline_keeps_columns_until_packing(spark, small_dir):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.count() > 0 and "sequence_id" in packed.columns
+
+
+def test_last_stage_keeps_token_ids(spark, docs):
+    import corpus_pipeline
+    one = docs.where("doc_id = 12")
+    pieces = corpus_pipeline.packed(spark, one.dropDuplicates(["doc_id"]), "").collect()
+    ids = b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start))
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode(TEXTS[4], add_special_tokens=False).ids + [0]
