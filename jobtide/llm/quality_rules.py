@@ -7,12 +7,19 @@ most concentrated three quarters of the documents' statistics, so that junk
 cannot pull the estimate towards itself, and documents whose Mahalanobis
 distance from that centre is too large are rejected.
 
+A few documents cannot show what is usual among them. The same is therefore
+estimated for each language and for all documents, and every estimate is made as
+if a fixed number of documents from the level above had joined its own. Small
+groups are so judged mostly by their language, large ones by themselves.
+
 The statistics are counted once into a small table; all estimation runs on it by
 grouped sums and quantiles, which a dominant source cannot unbalance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +32,10 @@ CORE = 0.75  # share of a group that the estimate rests on
 CONCENTRATIONS = 3  # times the core is chosen anew
 CUTOFF = 30.0  # squared distance; a chi-squared variable of five degrees exceeds it once in 68,000
 CHI2_MEDIAN = 4.35  # of five degrees
+# Documents of the level above that join each group. Unusual documents that make up a share p of an estimate are
+# at most (1 - p) / p away from it, so with 200 it takes seven in the core to pass as the group's own style.
+JOINING = 200
+LEVEL = ["level", "lang_key", "source_key"]  # level 0: all documents, 1: a language, 2: a language and source
 # Each feature and the spread below which differences do not matter.
 FEATURES = {"word_length": 0.1, "symbol_share": 0.05, "capital_share": 0.05, "duplicate_lines": 0.05, "repeated_words": 0.1}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -102,6 +113,31 @@ def _triangle(covariance: dict[tuple[int, int], Column]) -> dict[str, Column]:
     return {f"r{i}{j}": c for (i, j), c in root.items()}
 
 
+def _with_levels_above(own: DataFrame, mixed: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``own``, one row for each group of every level, with each level mixed into the one below it.
+
+    ``mixed`` gives the new columns from the share of a group's own documents;
+    in it ``above_<column>`` is the value of the level above.
+    """
+    share = F.col("n") / (F.col("n") + JOINING)
+    levels = [own.where("level = 0")]
+    for level, keys in ((1, []), (2, ["lang_key"])):
+        above = levels[-1].select(*keys, *(F.col(c).alias(f"above_{c}") for c in own.columns if c not in LEVEL))
+        rows = own.where(F.col("level") == level)
+        joined = rows.join(above, keys) if keys else rows.crossJoin(above)
+        levels.append(joined.withColumns(mixed(share)).select(own.columns))
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])
+
+
+def _joined_moments(share: Column) -> dict[str, Column]:
+    """Means and covariances of a group's own documents and those that join them."""
+    n = len(FEATURES)
+    apart = [F.col(f"m{i}") - F.col(f"above_m{i}") for i in range(n)]
+    means = {f"m{i}": F.col(f"above_m{i}") + share * apart[i] for i in range(n)}
+    return means | {f"c{i}{j}": share * F.col(f"c{i}{j}") + (1 - share) * (F.col(f"above_c{i}{j}") + share * apart[i] * apart[j])
+                    for i in range(n) for j in range(i + 1)}
+
+
 def _estimate(moments: DataFrame) -> DataFrame:
     """Centres and roots from the columns m<i> (means) and c<i><j> (covariances)."""
     spreads = list(FEATURES.values())
@@ -109,7 +145,7 @@ def _estimate(moments: DataFrame) -> DataFrame:
                   for i in range(len(spreads)) for j in range(i + 1)}
     for name, column in _triangle(covariance).items():  # each refers to those before it
         moments = moments.withColumn(name, column)
-    return moments.select("lang_key", "source_key", *(f"m{i}" for i in range(len(spreads))),
+    return moments.select(*LEVEL, *(f"m{i}" for i in range(len(spreads))),
                           *(f"r{i}{j}" for i, j in covariance))
 
 
@@ -137,30 +173,38 @@ def fit_groups(counted: DataFrame) -> DataFrame:
     medians; then, several times, it is made anew from the nearest three quarters.
     """
     n = len(FEATURES)
-    rows = counted.where(~base_failed()).select(
-        *(c.alias(k) for k, c in group_keys().items()), *(c.alias(f"f{i}") for i, c in enumerate(features().values())))
     values = [F.col(f"f{i}") for i in range(n)]
-    groups = ["lang_key", "source_key"]
+    lang, source = group_keys().values()
+    none = F.lit("")
+    levels = F.array(*(F.struct(F.lit(k).alias("level"), a.alias("lang_key"), b.alias("source_key"))
+                       for k, (a, b) in enumerate([(none, none), (lang, none), (lang, source)])))
+    rows = counted.where(~base_failed()).select(
+        F.explode(levels).alias("_level"), *(c.alias(f"f{i}") for i, c in enumerate(features().values())))
+    rows = rows.select("_level.*", *values)
 
     def quantile(column: Column, share: float) -> Column:
         return F.percentile_approx(column, share, 1000)
 
-    medians = rows.groupBy(groups).agg(
-        *(quantile(v, 0.5).alias(f"m{i}") for i, v in enumerate(values)),
+    def estimated(moments: DataFrame) -> DataFrame:
+        own = written(moments, "quality-moments")
+        return written(_estimate(_with_levels_above(own, _joined_moments)), "quality-centres")
+
+    estimate = estimated(rows.groupBy(LEVEL).agg(
+        F.count("*").alias("n"), *(quantile(v, 0.5).alias(f"m{i}") for i, v in enumerate(values)),
         *(F.pow((quantile(v, 0.75) - quantile(v, 0.25)) / 1.35, 2).alias(f"c{i}{i}") for i, v in enumerate(values)),
-        *(F.lit(0.0).alias(f"c{i}{j}") for i in range(n) for j in range(i)))
-    estimate = written(_estimate(medians), "quality-centres")
+        *(F.lit(0.0).alias(f"c{i}{j}") for i in range(n) for j in range(i))))
     for _ in range(CONCENTRATIONS):
-        placed = rows.join(estimate, groups).select(*groups, *values, distance(values).alias("d"))
-        limits = written(placed.groupBy(groups).agg(quantile(F.col("d"), CORE).alias("limit")), "quality-limits")
-        moments = placed.join(limits, groups).where("d <= limit").groupBy(groups).agg(
-            *(F.avg(v).alias(f"m{i}") for i, v in enumerate(values)),
-            *(F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
-        estimate = written(_estimate(moments), "quality-centres")
+        placed = rows.join(estimate, LEVEL).select(*LEVEL, *values, distance(values).alias("d"))
+        limits = written(placed.groupBy(LEVEL).agg(quantile(F.col("d"), CORE).alias("limit")), "quality-limits")
+        estimate = estimated(placed.join(limits, LEVEL).where("d <= limit").groupBy(LEVEL).agg(
+            F.count("*").alias("n"), *(F.avg(v).alias(f"m{i}") for i, v in enumerate(values)),
+            *(F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1))))
     # The core's covariance is too small; the median distance of all rows under it says by how much.
-    scales = rows.join(estimate, groups).groupBy(groups).agg(
-        F.greatest(F.lit(1.0), quantile(distance(values), 0.5) / CHI2_MEDIAN).alias("scale"))
-    return written(estimate.join(scales, groups), "quality-centres")
+    scales = written(rows.join(estimate, LEVEL).groupBy(LEVEL).agg(F.count("*").alias("n"), F.greatest(
+        F.lit(1.0), quantile(distance(values), 0.5) / CHI2_MEDIAN).alias("scale")), "quality-scales")
+    scales = _with_levels_above(scales, lambda share: {
+        "scale": F.pow("scale", share) * F.pow("above_scale", 1 - share)}).drop("n")
+    return written(estimate.join(scales, LEVEL).where("level = 2").drop("level"), "quality-centres")
 
 
 def kept(prefix: str = "") -> Column:

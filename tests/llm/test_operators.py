@@ -153,6 +153,19 @@ def test_rules_reject_junk_and_keep_clean_text(spark):
     assert kept <= set(range(120)) and len(kept) >= 118
 
 
+def test_junk_is_rejected_in_small_groups_too(spark):
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 9))) for _ in range(3000)]
+    rows = []
+    for size, junk in [(1, 1), (2, 1), (3, 2), (6, 2), (12, 5)] + [(4, 0)] * 40:
+        for k in range(size):
+            text = ("### " if k < junk else " ").join(draw.choices(vocabulary, k=200))
+            rows.append((k < junk, text, "en", f"source of {size}, {len(rows) - k}"))
+    docs = spark.createDataFrame(rows, "junk boolean, text string, lang string, source string")
+    kept = [r.junk for r in quality_rules.keep_good_documents(docs).collect()]
+    assert not any(kept) and len(kept) >= sum(not r[0] for r in rows) - 2
+
+
 def test_classifier_learns_from_positives_and_mixture():
     draw = np.random.default_rng(1)
     good, bad = draw.normal(1, 1, (4000, 2)), draw.normal(-2, 1, (1000, 2))
