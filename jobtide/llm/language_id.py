@@ -123,9 +123,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that are text in a language which their labels name."""
-    labelled = label_languages(docs, fit_languages(docs), "_language", "_score")
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
+    """The documents of ``docs`` that are text in a language of ``model``, by default one learned from their labels.
+
+    Where no label says anything about languages, every text with a letter stays.
+    """
+    model = model or fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    labelled = label_languages(docs, model, "_language", "_score")
     return labelled.where(F.col("_language") != UNKNOWN).select(docs.columns)
 
 

@@ -196,6 +196,12 @@ def test_languages_are_told_apart(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "de"}
 
 
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(1, "the dog", None), (2, "собака", None), (3, None, None), (4, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in language_id.keep_known_languages(docs).collect()} == {1, 2}
+
+
 def test_section_counts_add_up_and_follow_the_rule(docs):
     plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = token_counts.count_section_tokens(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_file("byte_bpe_50k.json")).collect()
