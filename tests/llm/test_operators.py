@@ -187,6 +187,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[2] is None and masked[3] == "" and masked[4] == "a@b no 12345"
 
 
+def test_phone_numbers_without_plus_and_disguised_addresses_are_masked(spark):
+    texts = {"office (415) 555-0134.": "office [PHONE].", "Call 415-555-0134 now": "Call [PHONE] now",  # made up for the test
+             "ask jo.doe [at] example (dot) org": "ask [EMAIL]", "an info@bücher.example": "an [EMAIL]", "a (at) b": "a (at) b"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text for r in pii.mask_documents(docs).collect()} == set(texts.values())
+
+
 def test_languages_are_told_apart(spark):
     known = {"en": "the cat and this dog with that house", "de": "die katze und der hund mit dem haus"}
     rows = [(i, " ".join(rnd.choices(known[lang].split(), k=12)), lang) for i in range(40) for lang in known]
