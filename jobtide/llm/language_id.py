@@ -3,7 +3,7 @@
 Every word of a text votes with its log frequency in each language. A word never
 seen in training is scored by its character n-grams of the longest length that
 is known, from four characters down to one. The model is counted on a bounded
-sample of labelled documents, so it fits every executor; prediction reads all
+sample of each language's labelled documents, so it fits every executor; prediction reads all
 documents and whole texts.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.documents import read_table, written
 
 WORD = re.compile(r"[^\W\d_]+")
-TRAINING_DOCUMENTS = 4000  # at most, chosen by a hash of their text
+TRAINING_DOCUMENTS = 1000  # different texts of each language, about, chosen by their hash
 LONGEST_NGRAM = 4
 FEWEST_COUNT = 3  # of a word or n-gram to be known
 MAX_MEMORY = 500_000  # words whose score a task remembers
@@ -74,11 +74,15 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled documents; rows with a null in either do not count.
 
-    At most TRAINING_DOCUMENTS documents are used, those with the lowest hash of
-    their text, so the counts gathered on the driver are bounded too.
+    About TRAINING_DOCUMENTS different texts of each language are used, those with
+    the lowest hash, so the counts gathered on the driver are bounded by the number
+    of languages. A language with fewer texts gives them all.
     """
-    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(TRAINING_DOCUMENTS))
+    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    place = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5  # from 0 to 1
+    texts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    shares = written(texts.select("lang", (TRAINING_DOCUMENTS / F.col("texts")).alias("share")), "language-shares")
+    sample = known.join(F.broadcast(shares), "lang").where(place <= F.col("share")).select("lang", "text").distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counted = written(sample.select("lang", words.alias("word")).groupBy("lang", "word").count(), "language-words")
     rows = counted.toPandas()
@@ -95,7 +99,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     tables = []
     for table in counts:
         totals = sum(table.values(), np.ones(len(languages)))
-        tables.append({part: np.log((c + 0.5) / totals) for part, c in table.items() if c.sum() >= FEWEST_COUNT})
+        unseen = 0.5 / totals.max(initial=1)  # the same for all, or languages with few texts would win unknown words
+        tables.append({part: np.log(c / totals + unseen) for part, c in table.items() if c.sum() >= FEWEST_COUNT})
     return LanguageModel(languages, tables)
 
 

@@ -203,6 +203,17 @@ def test_languages_are_told_apart(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "de"}
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    english = "the cat and this dog with that house".split()
+    # The hash of this text is low, so a sample by hash meets the copies early.
+    copies = spark.range(30_000).select(F.lit("the same old text 77").alias("text"), F.lit("en").alias("lang"))
+    rows = [(" ".join(rnd.choices(english, k=12)), "en") for _ in range(300)]
+    rows += [(f"kissa ja koira talossa {w}", "fi") for w in ("tänään", "huomenna", "eilen")]
+    model = language_id.fit_languages(copies.union(spark.createDataFrame(rows, "text string, lang string")))
+    assert model.languages == ["en", "fi"]
+    assert [model.predict(t)[0] for t in ("koira ja kissa", "this house", "the old dog")] == ["fi", "en", "en"]
+
+
 def test_unlabelled_texts_are_kept(spark):
     rows = [(1, "the dog", None), (2, "собака", None), (3, None, None), (4, "12 !", None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
