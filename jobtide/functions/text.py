@@ -63,7 +63,8 @@ def first_link(text: Column) -> Column:
 
 
 def has_link(text: Column) -> Column:
-    return F.coalesce(text.rlike(URL_PATTERN), F.lit(False))
+    """True when a link is written in the text, its 'http' in any case."""
+    return F.coalesce(text.rlike("(?i)" + URL_PATTERN), F.lit(False))
 
 
 def _lower_ascii_items(items: Column) -> Column:

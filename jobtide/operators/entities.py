@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions import text as tx
+from jobtide.functions.time import ts_lit
 
 ORGANIZATION = "ORGANIZATION"
 LOCATION = "LOCATION"
@@ -95,6 +96,21 @@ def final_listings(listings: DataFrame, mentions: DataFrame) -> DataFrame:
     return enrich_listings(listings, pick_entities(mentions))
 
 
+def refreshed_listings(listings: DataFrame, mentions: DataFrame, now, hours: int) -> DataFrame:
+    """Enriched listings that are new, or whose post has new annotations, since ``now - hours`` (included).
+
+    A listing gets all annotations of its post, older ones too. Only annotations of
+    refreshed posts are grouped.
+    """
+    cutoff = ts_lit(now) - F.make_interval(hours=F.lit(hours))
+    annotated = mentions.where((F.col("annotated_at") >= cutoff) & F.col("post_id").isNotNull())
+    recent = F.col("processed_at") >= cutoff
+    older = listings.where(~recent).join(annotated.select("post_id").distinct(), "post_id", "left_semi")
+    changed = listings.where(recent).unionByName(older.select(*listings.columns))
+    wanted = changed.where(F.col("post_id").isNotNull()).select("post_id").distinct()
+    return enrich_listings(changed, pick_entities(mentions.join(wanted, "post_id", "left_semi")))
+
+
 def gazetteer_picks(listings: DataFrame, names: DataFrame) -> DataFrame:
     """Entity picks per listing from names found in its text (no annotator)."""
     tagged = tag_entities(listings, names, key="listing_key")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtide import vocab
 from jobtide.functions import text as tx
-from jobtide.functions.time import parse_utc_text, whole_seconds
+from jobtide.functions.time import parse_utc_text, utc_date, whole_seconds
 
 _HOUR = 3600
 
@@ -50,6 +50,40 @@ def window_posts(posts: DataFrame, runs: DataFrame, extra=()) -> DataFrame:
     return j.where(inside).select("run_id", "post_id", *extra)
 
 
+def _sight(runs: DataFrame) -> DataFrame:
+    """(day, after, run_at, earliest): how far back posts were still seen, by when they were stored.
+
+    A post stored in ``(after, run_at]`` was there for that run and all later ones, so some run
+    saw it if it was written later than the earliest of their look-backs. Each stretch has a row for
+    every day that it touches. One row a run is small enough for a window without partition key.
+    """
+    pr = parsed_runs(runs).where(F.col("run_at").isNotNull())
+    starts = pr.groupBy("run_at").agg(F.min(F.col("run_at") - F.make_interval(hours=F.col("hours"))).alias("_from"))
+    order = Window.orderBy("run_at")
+    stretches = starts.select(
+        "run_at", F.lag("run_at").over(order).alias("after"),
+        F.min("_from").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("earliest"))
+    first = F.unix_date(utc_date(F.coalesce("after", "run_at")))
+    return stretches.select(F.explode(F.sequence(first, F.unix_date(utc_date(F.col("run_at"))))).alias("day"),
+                            "after", "run_at", "earliest")
+
+
+def late_posts(posts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Posts that no run saw: stored after the runs that looked back far enough, or without a time.
+
+    A run sees what is stored by then and was written, cut to whole seconds, after ``run_at - hours``.
+    Each post is looked up in the one stretch between runs in which it was stored, so posts are
+    never paired with all runs. Repeated and unreadable runs change nothing.
+    """
+    sight = _sight(runs)
+    first_day = sight.agg(F.min("day")).scalar()
+    day = F.greatest(F.unix_date(utc_date(F.col("stored_at"))), first_day)  # the first run also saw what was older
+    seen = ((day == sight["day"]) & (F.col("stored_at") <= sight["run_at"])
+            & (sight["after"].isNull() | (F.col("stored_at") > sight["after"]))
+            & (whole_seconds(F.col("created_at")) > sight["earliest"]))
+    return posts.join(sight, seen, "left_anti")
+
+
 def replay_extract_runs(runs: DataFrame, posts: DataFrame, listings: DataFrame) -> DataFrame:
     """(run_id, run_at, window_posts, stored, missing) for every logged run."""
     pr = parsed_runs(runs)

@@ -9,7 +9,7 @@ distinct request shape is looked up in them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide import vocab
@@ -90,6 +90,70 @@ def _request_shape(requests: DataFrame) -> DataFrame:
         job_any.alias("job_any"), loc_any.alias("loc_any"))
 
 
+def asked_for(requests: DataFrame) -> DataFrame:
+    """``request_id, job, location`` as asked; the front end's wildcard where nothing was."""
+    def asked(column, any_value):
+        return F.when(F.col(column).isNull() | (F.col(column) == ""), F.lit(any_value)).otherwise(F.col(column))
+
+    return requests.select("request_id", asked("jobtype", vocab.ANY_JOB).alias("job"),
+                           asked("joblocation", vocab.ANY_LOCATION).alias("location"))
+
+
+def searches_finding(listings: DataFrame, *kept: str) -> DataFrame:
+    """``kept`` columns with the ``job`` and ``location`` of every kind of search that finds the listing.
+
+    A title that is itself spelled like the wildcard gives no second row.
+    """
+    jobs = F.array_distinct(F.concat("job_titles", F.array(F.lit(vocab.ANY_JOB))))
+    places = F.array_distinct(F.array_compact(F.array("location", F.lit(vocab.ANY_LOCATION))))
+    return listings.select(*kept, F.explode(jobs).alias("job"), places.alias("_places")).select(
+        *kept, "job", F.explode("_places").alias("location"))
+
+
+def ranks_among_results(ranked: DataFrame, wanted: DataFrame, span: int = 100_000) -> DataFrame:
+    """``rank`` added to ``wanted`` (job, location, place): the listing's place among that search's results.
+
+    ``ranked`` has all listings with their ``place`` in the order of results. Result lists
+    are not written out: results are counted for each stretch of ``span`` places, and
+    only stretches with a wanted listing are numbered. So a search that finds every
+    listing is counted in many small groups.
+    """
+    kind, stretch = ["job", "location"], F.floor(F.col("place") / F.lit(span)).alias("stretch")
+    found = searches_finding(ranked, "place").join(wanted.select(*kind).distinct(), kind, "left_semi").select(*kind, "place", stretch)
+    earlier = Window.partitionBy(*kind).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = found.groupBy(*kind, "stretch").agg(F.count(F.lit(1)).alias("_n")).select(
+        *kind, "stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    asked = wanted.select("*", stretch)
+    near = found.join(asked.select(*kind, "stretch").distinct(), [*kind, "stretch"], "left_semi")
+    numbered = near.withColumn("_nth", F.row_number().over(Window.partitionBy(*kind, "stretch").orderBy("place")))
+    return (asked.join(numbered, [*kind, "stretch", "place"]).join(before, [*kind, "stretch"])
+            .select(*wanted.columns, (F.col("_before") + F.col("_nth")).alias("rank")))
+
+
+def search_quality(requests: DataFrame, opens: DataFrame, final: DataFrame) -> DataFrame:
+    """(job, location, requests, opened, mrr): how far up users found the first listing that they opened.
+
+    An open counts when the listing is among the results of its request. ``mrr`` is the mean of
+    one divided by the highest opened place, with 0 for requests without such an open.
+    """
+    asked = asked_for(requests)
+    columns = final.select("listing_key", "post_id", "company", "location", "job_titles")
+    ranked = with_global_rank(columns, company_order(), "place")
+    opened = opens.where(F.col("request_id").isNotNull()).select("request_id", "listing_key").distinct()
+    places = ranked.select("listing_key", "place", "job_titles", F.col("location").alias("_at"))
+    finds = (((F.col("job") == vocab.ANY_JOB) | F.array_contains("job_titles", F.col("job")))
+             & ((F.col("location") == vocab.ANY_LOCATION) | (F.col("location") == F.col("_at"))))
+    first = (opened.join(asked, "request_id").join(places, "listing_key").where(finds)
+             .groupBy("request_id", "job", "location").agg(F.min("place").alias("place")))
+    wanted = first.groupBy("job", "location", "place").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    gained = ranks_among_results(ranked, wanted).groupBy("job", "location").agg(
+        F.sum("_n").alias("opened"), F.sum(F.col("_n") / F.col("rank")).alias("_gain"))
+    return asked.groupBy("job", "location").agg(F.count(F.lit(1)).alias("requests")).join(
+        gained, ["job", "location"], "left").select(
+        "job", "location", "requests", F.coalesce("opened", F.lit(0)).alias("opened"),
+        (F.coalesce("_gain", F.lit(0.0)) / F.col("requests")).alias("mrr"))
+
+
 def _count_and_first(rows: DataFrame, job: bool, location: bool) -> DataFrame:
     """Matches and first listing per title, location, both or neither.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators import extract, filters
+from jobtide.operators.runs import late_posts
 from jobtide.plans import sql_parts as _q
 from jobtide.session import output_path
 from jobtide.sources.listing_store import ListingStore
@@ -18,6 +19,7 @@ from jobtide.sources.tables import read_table, scan_scoped as _scan_scoped, tabl
 
 RUN_TS = "2025-07-29 12:00:00"
 LOOKBACK_HOURS = 20
+CATCH_UP_TS = "2025-08-20 12:00:00"
 
 
 def _tweets(spark, tables_dir):
@@ -81,6 +83,16 @@ def extract_recent(posts: DataFrame, store: ListingStore, run_ts=RUN_TS, hours:
     return store.append(extract.build_listings(recent, run_ts), namespace, ancestor).select(*schemas.LISTING_COLUMNS)
 
 
+def extract_late(posts: DataFrame, runs: DataFrame, store: ListingStore, run_ts=CATCH_UP_TS,
+                 namespace: str = "default", ancestor: str = "root") -> DataFrame:
+    """The catch-up run: append a listing for each post that no logged run saw and that has none in the scope.
+
+    Returns the appended listings. Running again appends nothing.
+    """
+    late = late_posts(posts, runs)
+    return store.append(extract.build_listings(late, run_ts), namespace, ancestor).select(*schemas.LISTING_COLUMNS)
+
+
 def first_text_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.first_text_url(_tweets(spark, tables_dir))
 
@@ -154,7 +166,7 @@ FROM tweets"""
 EXTRACTION_COUNTERS_SQL = f"""
 SELECT count(*) FILTER (WHERE text IS NULL OR text = '') AS empty_tweets,
        count(*) FILTER (WHERE text <> '' AND NOT regexp_matches(text, '{_q.BASIC_TITLES_RE}')) AS no_job,
-       count(*) FILTER (WHERE text <> '' AND NOT regexp_matches(text, '{_q.URL_RE}')) AS no_url
+       count(*) FILTER (WHERE text <> '' AND NOT regexp_matches(text, '(?i){_q.URL_RE}')) AS no_url
 FROM tweets"""
 SCAN_POSTS_SQL = "SELECT * FROM tweets"
 SCAN_SCOPED_SQL = """

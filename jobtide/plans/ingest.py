@@ -110,20 +110,23 @@ def upsert_statuses(store: PostStore, raw_feed: DataFrame) -> int:
     return store.upsert(latest_fetch_per_post(statuses.normalize_statuses(raw_feed)))
 
 
+def new_hiring_posts(store: PostStore, raw_feed: DataFrame) -> DataFrame:
+    """Hiring posts of the feed above the store's id cursor: its highest post id at this moment."""
+    cursor = store.max_post_id().scalar()
+    above = cursor.isNull() | (F.col("post_id") > cursor)
+    return latest_fetch_per_post(statuses.normalize_statuses(raw_feed).where(filters.hiring_posts_predicate() & above))
+
+
 def poll_ingest(spark: SparkSession, store: PostStore, raw_feed: DataFrame,
                 quarantine_path: str | None = None) -> DataFrame:
     """One scheduled poll: parse, set bad bodies aside, keep new hiring posts, upsert.
 
-    The id cursor is the store's highest post id at the start of the poll.
     Returns the kept posts.
     """
     if quarantine_path:
         statuses.write_quarantine(raw_feed, quarantine_path)
     checkpoint_root(spark)
-    parsed = statuses.normalize_statuses(raw_feed)
-    cursor = store.max_post_id().scalar()
-    kept = parsed.where(filters.hiring_posts_predicate() & (cursor.isNull() | (F.col("post_id") > cursor)))
-    batch = latest_fetch_per_post(kept).checkpoint(eager=True)
+    batch = new_hiring_posts(store, raw_feed).checkpoint(eager=True)
     store.upsert(batch)
     return batch
 

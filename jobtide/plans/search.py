@@ -63,6 +63,12 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.answer_search_requests(read_table(spark, tables_dir, "search_requests"), final)
 
 
+def search_quality_by_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kind of search: how often and how far up the results users found something to open."""
+    return search.search_quality(read_table(spark, tables_dir, "search_requests"), read_table(spark, tables_dir, "listing_opens"),
+                                 _final_for(spark, tables_dir, None, None))
+
+
 def dedupe_listing_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = read_table(spark, tables_dir, "job_listings")
     return runs.dedupe_listing_reruns(
@@ -107,6 +113,22 @@ firsts AS (
   FROM m GROUP BY request_id)
 SELECT r.request_id, coalesce(f.matches, 0) AS matches, f.first_key
 FROM search_requests r LEFT JOIN firsts f USING (request_id)"""
+SEARCH_QUALITY_BY_OPENS_SQL = f"""WITH {_q.FINAL_CTE},
+asked AS (
+  SELECT request_id, coalesce(nullif(jobtype, ''), 'Anything') AS job,
+         coalesce(nullif(joblocation, ''), 'Bay Area') AS location FROM search_requests),
+kinds AS (SELECT DISTINCT job, location FROM asked JOIN listing_opens USING (request_id)),
+results AS (
+  SELECT k.job, k.location, f.listing_key,
+         row_number() OVER (PARTITION BY k.job, k.location ORDER BY f.{_ORDER_DESC.replace(", ", ", f.")}) AS rank
+  FROM kinds k JOIN final f ON (k.job = 'Anything' OR list_contains(f.job_titles, k.job))
+                           AND (k.location = 'Bay Area' OR f.location = k.location)),
+best AS (
+  SELECT a.request_id, min(r.rank) AS rank FROM asked a JOIN listing_opens o USING (request_id)
+    JOIN results r ON r.job = a.job AND r.location = a.location AND r.listing_key = o.listing_key
+  GROUP BY a.request_id)
+SELECT a.job, a.location, count(*) AS requests, count(b.rank) AS opened, avg(coalesce(1 / b.rank, 0)) AS mrr
+FROM asked a LEFT JOIN best b USING (request_id) GROUP BY a.job, a.location"""
 DEDUPE_LISTING_RERUNS_SQL = """
 SELECT listing_key, post_id, namespace, ancestor, processed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY post_id, namespace, ancestor ORDER BY processed_at, listing_key) AS r

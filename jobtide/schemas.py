@@ -50,6 +50,9 @@ SEARCH_REQUESTS = _struct(
     ("session", _S),
 )
 
+# Listings that users opened from a search.
+LISTING_OPENS = _struct(("open_id", _L), ("request_id", _L), ("listing_key", _S), ("opened_at", _TS))
+
 # Names of organizations and places (a gazetteer).
 KNOWN_NAMES = _struct(("name", _S), ("type", _S))
 
@@ -65,6 +68,7 @@ TABLES = {
     "job_listings": JOB_LISTINGS,
     "entity_mentions": ENTITY_MENTIONS,
     "search_requests": SEARCH_REQUESTS,
+    "listing_opens": LISTING_OPENS,
     "known_names": KNOWN_NAMES,
     "tag_list": TAG_LIST,
     "extract_runs": EXTRACT_RUNS,

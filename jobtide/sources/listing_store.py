@@ -60,6 +60,10 @@ class ListingStore:
     def read(self) -> DataFrame:
         return self._files().select(*STORE_COLUMNS)
 
+    def listings(self) -> DataFrame:
+        """Every stored listing, without the store's own columns."""
+        return self._files().select(*schemas.JOB_LISTINGS.fieldNames())
+
     def scope(self, namespace: str, ancestor: str) -> DataFrame:
         """Rows of one scope; the scope predicate prunes partitions."""
         df = self.read()

@@ -92,27 +92,39 @@ class PostStore:
         newest = stored.where(F.col(BLOCK) == max(blocks)) if blocks else stored
         return newest.agg(F.max("post_id").alias("max_id"))
 
-    def upsert(self, batch: DataFrame) -> int:
-        """Merge ``batch`` (post columns plus ``ingest_seq``) into the store.
-
-        Returns the number of blocks rewritten. The batch's touched blocks are
-        gathered to the driver: one integer per block of the id range the
-        batch spans. Stored rows and batch rows are shuffled once, by id
-        range; the merge (one row per post id) runs inside that partitioning
-        and the merged blocks are written with a dynamic partition overwrite:
-        Spark writes them to a staging folder of the job and swaps them in at
-        commit. A job that fails before its commit leaves the store as it was; one
-        that breaks off during the swap can leave a block out until the same batch
-        and the block's earlier rows are written again.
+    def merged(self, batch: DataFrame) -> DataFrame:
+        """All rows of the blocks that ``batch`` (post columns plus ``ingest_seq``) falls in, with the batch merged in.
+
+        ``batch`` is used twice, so it should be a stored table. Its blocks are gathered
+        to the driver: one integer per block of the id range it spans. Stored rows and
+        batch rows are shuffled once, by id range; the merge (one row per post id)
+        runs inside that partitioning.
         """
-        batch = self._complete(batch).withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits)).cache()
+        batch = self._complete(batch).withColumn(BLOCK, block_of(F.col("post_id"), self.block_bits))
         touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
-        if not touched:
-            batch.unpersist()
-            return 0
         cols = schemas.TWEETS.fieldNames() + [SEQ]
         current = self.read().where(F.col(BLOCK).isin(touched))
-        both = current.select(*cols).unionByName(batch.select(*cols)).repartitionByRange("post_id")
-        self._write(latest_per_post(both), overwrite_touched=True)
+        return latest_per_post(current.select(*cols).unionByName(batch.select(*cols)).repartitionByRange("post_id"))
+
+    def replace(self, merged: DataFrame) -> None:
+        """Put whole blocks in place of the stored ones, with a dynamic partition overwrite.
+
+        Spark writes them to a staging folder of the job and swaps them in at commit. A
+        job that fails before its commit leaves the store as it was. One that breaks off
+        during the swap can leave a block out; if the rows were stored, doing it again
+        with them completes it.
+        """
+        self._write(merged, overwrite_touched=True)
+
+    def upsert(self, batch: DataFrame) -> int:
+        """Merge ``batch`` into the store; returns the number of blocks rewritten.
+
+        The merged blocks are not kept elsewhere: a job that has to survive a stop
+        during the swap stores them first (``merged``, then ``replace``).
+        """
+        batch = self._complete(batch).cache()
+        blocks = batch.select(block_of(F.col("post_id"), self.block_bits)).distinct().count()
+        if blocks:
+            self.replace(self.merged(batch))
         batch.unpersist()
-        return len(touched)
+        return blocks

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import os
+import random
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators import ingest, reports
+from jobtide.operators import extract, ingest, reports, search
+from jobtide.operators.runs import late_posts
 from jobtide.plans import extraction
 from jobtide.session import scratch_path
 from jobtide.sources import statuses
@@ -42,13 +43,40 @@ def test_polls_go_on_to_the_last_fetch_even_when_unreadable(spark):
     assert sorted(r.poll for r in polls) == [1, 2, 3, 4]
 
 
-def test_basic_extraction_leaves_its_counters(spark, small_dir):
-    out = scratch_path(spark, "counters")
-    extraction.extract_basic_listings(spark, small_dir, out_dir=out)
-    counters = spark.read.parquet(os.path.join(out, "basic_listings_counters")).first()
-    scoped = spark.read.parquet(f"{small_dir}/tweets.parquet").where("namespace = 'default' and ancestor = 'root'")
-    from jobtide.operators.extract import extraction_counters
-    assert counters.asDict() == extraction_counters(scoped).first().asDict()
+def test_quality_counters_of_made_up_posts(spark, tmp_path):
+    texts = [None, "", " ", "Sales HTTP://a.example", "developer http://b.example", "http ://no.link", "HTTPS"]
+    rows = posts(spark, [{"post_id": i, "text": t, "namespace": "default", "ancestor": "root"} for i, t in enumerate(texts)])
+    expected = {"empty_tweets": 2, "no_job": 3, "no_url": 2}
+    assert extract.extraction_counters(rows).first().asDict() == expected
+    rows.write.parquet(str(tmp_path / "tweets.parquet"))
+    listings = extraction.extract_basic_listings(spark, str(tmp_path), out_dir=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "basic_listings_counters")).first().asDict() == expected
+    assert {r.post_id: r.job_url for r in listings.collect()}[3] == ""  # only the count reads links in any case
+
+
+def test_late_posts_are_those_that_no_run_saw(spark):
+    rnd = random.Random(1)
+    at = lambda hours: START + dt.timedelta(hours=hours, microseconds=rnd.choice([0, 1, 999_999]))
+    rows = [{"post_id": i, "created_at": at(rnd.randint(-50, 300)) if i % 9 else None, "stored_at": at(rnd.randint(-60, 320))} for i in range(800)]
+    launched = [(k, at(h), hours) for k, (h, hours) in enumerate([(20, 20), (0, 5), (100, 90), (101, 1), (101, 1), (260, 30), (200, 20)])]
+    runs = [(k, t.strftime("%Y-%m-%d %H:%M:%S.%f"), hours) for k, t, hours in launched] + [(9, "soon", 900)]
+    saw = lambda r: r["created_at"] is not None and any(
+        r["stored_at"] <= t and r["created_at"].replace(microsecond=0) > t - dt.timedelta(hours=hours) for _, t, hours in launched)
+    found = late_posts(posts(spark, rows), spark.createDataFrame(runs, schemas.EXTRACT_RUNS))
+    assert sorted(r.post_id for r in found.collect()) == [r["post_id"] for r in rows if not saw(r)]
+    assert late_posts(posts(spark, rows), spark.createDataFrame([], schemas.EXTRACT_RUNS)).count() == len(rows)
+
+
+def test_ranks_of_wanted_listings_equal_those_of_whole_result_lists(spark):
+    rnd = random.Random(2)
+    listings = [(place, [rnd.choice("ab") for _ in range(rnd.randint(0, 2))] + ["Anything"] * (place % 7 == 0), rnd.choice(["x", "y", None, "Bay Area"]))
+                for place in range(1, 120)]
+    results = lambda job, location: [p for p, jobs, at in listings if (job == "Anything" or job in jobs) and location in ("Bay Area", at)]
+    kinds = [(job, location) for job in ("a", "b", "none", "Anything") for location in ("x", "y", "Bay Area")]
+    expected = {(*kind, p, n) for kind in kinds for n, p in enumerate(results(*kind), 1) if p % 3}
+    wanted = spark.createDataFrame([e[:3] for e in expected], "job string, location string, place bigint")
+    ranked = spark.createDataFrame(listings, "place bigint, job_titles array<string>, location string")
+    assert {tuple(r) for r in search.ranks_among_results(ranked, wanted, span=10).collect()} == expected
 
 
 def test_append_keeps_one_listing_of_a_post_repeated_in_its_batch(spark):

@@ -51,6 +51,7 @@ CASES = {
     "staged_by_location_job": (se.staged_by_location_job, se.STAGED_BY_LOCATION_JOB_SQL),
     "listings_newest_first": (se.listings_newest_first, se.LISTINGS_NEWEST_FIRST_SQL),
     "location_job_facets": (se.location_job_facets, se.LOCATION_JOB_FACETS_SQL),
+    "search_quality_by_opens": (se.search_quality_by_opens, se.SEARCH_QUALITY_BY_OPENS_SQL),
     "answer_search_requests": (se.answer_search_requests, se.ANSWER_SEARCH_REQUESTS_SQL),
     "dedupe_listing_reruns": (se.dedupe_listing_reruns, se.DEDUPE_LISTING_RERUNS_SQL),
     "title_trends_per_window": (rp.title_trends_per_window, rp.TITLE_TRENDS_PER_WINDOW_SQL),
