@@ -3,7 +3,8 @@
 A tokenizer splits a text into pieces before it merges anything, and none of
 these pieces reaches across the cuts made here: before a space that leads into
 a word, between a word and the punctuation after it (but for an apostrophe), and
-around longer runs of white space. So a text's ids are those of its chunks in
+around longer runs of white space. (No cut follows a capital dotted I, whose dot becomes
+a character of its own in lower case and joins the punctuation.) So a text's ids are those of its chunks in
 order, and a chunk that was seen before need not be encoded again.
 The memory for chunks is bounded; what was not used lately is dropped.
 """
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 # Unicode's White_Space characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"  # of ASCII, without the apostrophe
-CHUNKS = re.compile(f" ?[^\\W_]++(?![^{SPACE}{PUNCTUATION}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+CHUNKS = re.compile(f" ?[^\\W_]++(?<!İ)(?![^{SPACE}{PUNCTUATION}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 MAX_CHUNKS = 1_000_000
 LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 

@@ -58,7 +58,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for w in words for c in w):  # "½" and "②" are no letters
             return UNKNOWN, 0.0
         memory = self.memory
         for word in {w for w in words if w not in memory}:
@@ -129,15 +129,19 @@ def held_out() -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """The documents of ``docs`` that are text in a language of ``model``, by default one learned from their labels.
+    """The documents of ``docs`` that have a language, with the predicted one where ``lang`` is null.
 
-    Where no label says anything about languages, every text with a letter stays.
+    ``model`` is by default learned from the documents that name their language.
+    Texts without a letter go, null and empty ones included. Where no document names
+    a language, all others stay as they are. Repeated rows stay; no other column changes.
     """
     model = model or fit_languages(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    labelled = label_languages(docs, model, "_language", "_score")
-    return labelled.where(F.col("_language") != UNKNOWN).select(docs.columns)
+    labelled = label_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    given = [F.col(f"document.`{c}`") for c in docs.columns]
+    return labelled.where(F.col("lang_pred") != UNKNOWN).select(
+        *(F.coalesce(g, "lang_pred").alias("lang") if c == "lang" else g for c, g in zip(docs.columns, given)))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

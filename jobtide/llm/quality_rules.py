@@ -222,11 +222,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``text``, ``lang``, ``source`` and any others) that the rules keep."""
-    prefix = "_rule_"
-    counted = with_counts(docs.select("text", "lang", "source")).drop("text")
-    centres = fit_groups(written(counted, "quality-counts"))
-    renamed = centres.withColumnsRenamed({"lang_key": "_lang_key", "source_key": "_source_key"})
-    keys = {f"_{k}": c for k, c in group_keys().items()}
-    return (with_counts(docs, prefix).withColumns(keys)
-            .join(renamed, ["_lang_key", "_source_key"], "left").where(kept(prefix)).select(docs.columns))
+    """The rows of ``docs`` (``text``, ``lang``, ``source`` and any others) that the rules keep, unchanged.
+
+    Null and empty texts have too few words and go; a null language or source is one of its
+    own. Repeated rows share their verdict. The documents are stored with their counts
+    once, since the estimate needs all counts before the first verdict.
+    """
+    counted = written(with_counts(docs.select(F.struct("*").alias("document"), "text", "lang", "source")).drop("text"), "counted-documents")
+    centres = fit_groups(counted.drop("document"))
+    return (counted.withColumns(group_keys()).join(centres, ["lang_key", "source_key"], "left")
+            .where(kept()).select("document.*"))

@@ -227,11 +227,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group of near-duplicates, with all its columns."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    first = near_duplicates(keyed, "_key").groupBy("component_id").agg(F.lit(1).alias("_one"))
-    chosen = keyed.join(first, keyed["_key"] == first["component_id"], "left_semi")
-    return chosen.dropDuplicates(["_key"]).select(docs.columns)
+    """One document of every group of near-duplicates, with all its columns.
+
+    It is the one with the lowest hash of id and text; of repeated rows one stays.
+    Texts without words (null and empty ones) are alike, so one of them stays.
+    """
+    keyed = docs.select(F.struct("*").alias("document"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    first = near_duplicates(keyed, "key").select(F.col("component_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ to the document's.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, ends=line_ends) -> Dat
         encoder, held, size = text_encoder(tokenizer), [], 0
 
         def table():
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if k else sum(c, []), COUNTS.field(k).type)
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if k else list(chain.from_iterable(c)), COUNTS.field(k).type)
                                                for k, c in enumerate(zip(*held))], schema=COUNTS)
 
         for doc_id, text in id_and_text(batches):

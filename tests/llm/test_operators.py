@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from jobtide.llm import (byte_bpe, language_id, minhash, packing, pii, quality_classifier, quality_rules, simhash,
                          token_counts, token_files)
 from jobtide.llm.documents import tokenizer_file
+from jobtide.llm.encoding import TextEncoder
 from jobtide.session import scratch_path
 
 rnd = random.Random(7)
@@ -59,6 +60,15 @@ def test_token_files_round_trip_and_single_reads(spark, docs):
     assert {(r.doc_id, r.start, r.ids) for r in some} == {(r.doc_id, r.start, r.ids) for r in rows if r.doc_id in (9, 30)}
 
 
+def test_encoder_equals_the_library_on_odd_characters():
+    odd = random.Random(8)
+    parts = ["YENİ EVİ.", "İ.Ö.", "İ", "i̇", ".", ",", "'", "ß", "ǅ", "a", "B7", " ", "\n", "½", "①", "́", "中", "🙂", "_", "-"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        plain, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
+        for text in parts + ["".join(odd.choice(parts) for _ in range(odd.randint(2, 9))) for _ in range(3000)]:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_damaged_frame_is_noticed(tmp_path):
     import pyarrow as pa
     with open(tmp_path / "f.zst", "wb") as out:
@@ -198,7 +208,7 @@ def test_languages_are_told_apart(spark):
     known = {"en": "the cat and this dog with that house", "de": "die katze und der hund mit dem haus"}
     rows = [(i, " ".join(rnd.choices(known[lang].split(), k=12)), lang) for i in range(40) for lang in known]
     model = language_id.fit_languages(spark.createDataFrame(rows + [(1, None, "en"), (2, "x", None)], "doc_id int, text string, lang string"))
-    docs = spark.createDataFrame([(1, "the dog"), (2, "der hund"), (3, None), (4, "12 !"), (5, "hundekatze")], "doc_id int, text string")
+    docs = spark.createDataFrame([(1, "the dog"), (2, "der hund"), (3, None), (4, "12 ! ½ ①"), (5, "hundekatze")], "doc_id int, text string")
     found = {r.doc_id: r.lang_pred for r in language_id.label_languages(docs, model).collect()}
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "de"}
 
@@ -287,6 +297,39 @@ def test_operators_take_empty_tables(spark, docs):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_quality_is_learned_from_every_document(spark):
+    """Made-up counts: bad texts repeat their words. Finer groups, down to single documents, learn the same."""
+    draw = random.Random(9)
+    rows = [(i, n := draw.randint(50, 900), 5 * n + draw.randint(0, n), draw.randint(0, 3), 0, (n * draw.randint(50, 90) // 100) if i % 4 == 0 else 0, n // 9)
+            for i in range(2000)]
+    counted = spark.createDataFrame(rows, "doc_id int, n_words int, word_chars int, n_symbols int, n_dup_lines int, n_repeat_words int, capitals int")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 2000, 3)] + [(None, 1), (5, None)], "doc_id int, quality int")
+    assert quality_classifier.grouped(counted)[1].sum() == 2000
+    scores = []
+    for cells in (quality_classifier.CELLS, 100_000):
+        model = quality_classifier.fit_quality(counted, labels, cells)
+        found = by_id(counted.select("doc_id", model.score(quality_classifier.inputs()).alias("score")))
+        assert sum((found[i].score >= 0.7) == (i % 4 > 0) for i in range(2000)) > 1950
+        scores.append([found[i].score for i in range(2000)])
+    assert np.abs(np.subtract(*scores)).mean() < 0.03
+    nothing = quality_classifier.fit_quality(counted.limit(0), labels)
+    assert counted.select(nothing.score(quality_classifier.inputs()).alias("s")).distinct().count() == 1
+
+
+def test_stages_leave_all_columns_as_they_are(spark, small_dir):
+    import corpus_pipeline
+    names = ["scale", "m0", "_words", "_lines", "_language", "_spans", "_key", "key", "document", "n_words", "lang_pred", "lang_key", "spans", "a.b"]
+    given = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({f"`{n}`" if "." not in n else n: F.concat(F.lit(n), "doc_id") for n in names})
+    given = given.withColumnsRenamed({f"`{n}`": n for n in names})
+    docs = given
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_dir)
+        assert docs.columns == given.columns
+        assert stage(spark, given.limit(0), small_dir).count() == 0
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_pipeline_keeps_columns_until_packing(spark, small_dir):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, small_dir)
