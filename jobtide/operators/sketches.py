@@ -51,14 +51,16 @@ def approx_pair_counts(posts: DataFrame, phi: float = 0.002, eps: float = 0.0002
     """(w1, w2, est_count): word pairs in at least phi of all posts.
 
     Candidate pairs come only from words in at least phi of posts; their
-    counts are exact, so the estimate error is zero (within eps).
+    counts are exact, so the estimate error is zero (within eps). There are at most
+    1/phi times as many such words as a post has on average, so they are one
+    array, with which each post's words are intersected in place.
     """
     total = posts.agg(F.count(F.lit(1))).scalar()
     pw = trends.post_words(posts, stopwords)
     frequent = (pw.groupBy("word").agg(F.count(F.lit(1)).alias("_c"))
                 .where(F.col("_c") >= F.lit(phi) * total).select("word"))
-    kept = pw.join(frequent, "word", "left_semi")
-    per_post = kept.groupBy("post_id").agg(F.array_sort(F.collect_list("word")).alias("_ws"))
+    few = frequent.agg(F.collect_list("word")).scalar()
+    per_post = posts.select(F.array_sort(F.array_intersect(tx.words(F.col("text"), stopwords), few)).alias("_ws"))
     per_post = per_post.where(F.size("_ws") > 1)
     firsts = per_post.select("_ws", F.posexplode("_ws").alias("_i", "w1"))
     rest = F.slice("_ws", F.col("_i") + F.lit(2), F.size("_ws") - F.col("_i") - F.lit(1))

@@ -93,10 +93,10 @@ def holdout_scores(mentions: DataFrame, posts: DataFrame, names: DataFrame | Non
     truth = (held.where(F.col("type").isin(*KINDS))
              .select("post_id", _norm(F.col("name")).alias("key"), "type")
              .where(F.col("key") != F.lit("")).distinct())
-    hit = pred.join(truth, ["post_id", "key", "type"], "inner").agg(F.count(F.lit(1)).alias("tp"))
-    n_pred = pred.agg(F.count(F.lit(1)).alias("n_pred"))
-    n_true = truth.agg(F.count(F.lit(1)).alias("n_true"))
-    tp, npred, ntrue = hit.scalar(), n_pred.scalar(), n_true.scalar()
-    return hit.select(
-        F.col("tp").alias("true_positives"), npred.alias("predicted"), ntrue.alias("annotated"),
-        F.try_divide(tp, npred).alias("precision"), F.try_divide(tp, ntrue).alias("recall"))
+    sides = pred.withColumn("_predicted", F.lit(True)).unionByName(truth.withColumn("_predicted", F.lit(False)))
+    each = sides.groupBy("post_id", "key", "type").agg(
+        F.bool_or("_predicted").alias("_found"), F.bool_or(~F.col("_predicted")).alias("_true"))
+    counts = each.agg(F.count_if(F.col("_found") & F.col("_true")).alias("true_positives"),
+                      F.count_if("_found").alias("predicted"), F.count_if("_true").alias("annotated"))
+    return counts.select("*", F.try_divide("true_positives", "predicted").alias("precision"),
+                         F.try_divide("true_positives", "annotated").alias("recall"))

@@ -33,8 +33,9 @@ def enrich_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_listings_with_entities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the final listings table and return it as stored."""
     path = output_path(spark, out_dir, "final_listings")
-    final_listings(spark, tables_dir).write.mode("overwrite").partitionBy("namespace", "ancestor").parquet(path)
-    stored = spark.read.parquet(path)
+    final = final_listings(spark, tables_dir)
+    final.write.mode("overwrite").partitionBy("namespace", "ancestor").parquet(path)
+    stored = spark.read.schema(final.schema).parquet(path)
     return stored.select("listing_key", "post_id", "text", "job_titles", "company", "location",
                          "job_urls", "processed_at")
 
@@ -45,7 +46,7 @@ def enrich_listings_by_gazetteer(spark: SparkSession, tables_dir: str, out_dir:
     enriched = entities.enrich_listings_by_gazetteer(listings, read_table(spark, tables_dir, "known_names"))
     path = output_path(spark, out_dir, "final_listings_gazetteer")
     enriched.write.mode("overwrite").partitionBy("namespace", "ancestor").parquet(path)
-    return spark.read.parquet(path).select("listing_key", "company", "location")
+    return spark.read.schema(enriched.schema).parquet(path).select("listing_key", "company", "location")
 
 
 def train_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,8 +130,9 @@ def run_basic_extraction(spark: SparkSession, posts: DataFrame, out_path: str) -
         F.count_if(~empty & no_title).alias("no_job"),
         F.count_if(~empty & ~tx.has_link(text)).alias("no_url"),
     )
-    extract.build_listings_basic(observed).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path), dict(obs.get)
+    listings = extract.build_listings_basic(observed)
+    listings.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(listings.schema).parquet(out_path), dict(obs.get)
 
 
 COUNTERS = "empty_tweets bigint, no_job bigint, no_url bigint"

@@ -92,7 +92,3 @@ PARSED_CTE = f"""parsed AS (
          CASE WHEN json_valid(body) THEN {STATUS_TIME} END AS created_at
   FROM status_feed),
 normalized AS (SELECT * FROM parsed WHERE valid AND post_id IS NOT NULL)"""
-
-
-def ranked(order: str, source: str, cols: str) -> str:
-    return f"SELECT row_number() OVER (ORDER BY {order}) AS rank, {cols} FROM {source}"

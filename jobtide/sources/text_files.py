@@ -18,7 +18,7 @@ def load_text_lines(spark: SparkSession, path: str, out_path: str, namespace: st
     records = lines.select(F.expr("uuid()").alias("record_key"), "text",
                            F.lit(namespace).alias("namespace"), F.lit(ancestor).alias("ancestor"))
     records.write.mode("append").partitionBy("namespace", "ancestor").parquet(out_path)
-    stored = spark.read.parquet(out_path)
+    stored = spark.read.schema(records.schema).parquet(out_path)
     return stored.where((F.col("namespace") == namespace) & (F.col("ancestor") == ancestor)).select(
         "record_key", "text", "namespace", "ancestor")
 

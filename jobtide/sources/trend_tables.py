@@ -19,6 +19,10 @@ from jobtide.operators import trends
 RUN = "run"
 
 
+COLUMNS = {"word_trends": "word string, percent double", "url_trends": "url string, count bigint",
+           "pair_trends": "w1 string, w2 string, count bigint, log_weight double"}
+
+
 def _run_label(ts):
     return F.date_format(ts, "yyyyMMdd'T'HHmmss.SSSSSS")
 
@@ -34,7 +38,7 @@ def write_trend_tables(posts: DataFrame, out_dir: str, run_ts, k: int = 10) -> d
     words = trends.top_words(posts, k).select("word", "percent", ts.alias("ts"))
     urls = trends.top_urls(posts, k).select("url", "count", ts.alias("ts"))
     pairs = trends.top_word_pairs(posts, k).select("w1", "w2", "count", "log_weight", ts.alias("ts"))
-    paths = {name: os.path.join(out_dir, name) for name in ("word_trends", "url_trends", "pair_trends")}
+    paths = {name: os.path.join(out_dir, name) for name in COLUMNS}
     _write_run(words, paths["word_trends"])
     _write_run(urls, paths["url_trends"])
     _write_run(pairs, paths["pair_trends"])
@@ -45,9 +49,8 @@ def read_trend_run(spark: SparkSession, paths: dict[str, str], run_ts, k: int =
     """The three tables of one run as (kind, rank, w1, w2, value, ts)."""
     ts = ts_lit(run_ts)
     label = _run_label(ts)
-    w = spark.read.parquet(paths["word_trends"]).where(F.col(RUN) == label)
-    u = spark.read.parquet(paths["url_trends"]).where(F.col(RUN) == label)
-    p = spark.read.parquet(paths["pair_trends"]).where(F.col(RUN) == label)
+    w, u, p = (spark.read.schema(f"{columns}, ts timestamp, {RUN} string").parquet(paths[name]).where(F.col(RUN) == label)
+               for name, columns in COLUMNS.items())
     from jobtide.functions.ranking import top_k
 
     words = top_k(w, [F.col("percent").desc(), F.col("word")], k).select(

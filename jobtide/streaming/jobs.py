@@ -1,6 +1,6 @@
 """Structured Streaming jobs: continuous ingest, extraction and trend counts.
 
-All three read a folder of status-feed Parquet files (``fetch_id``,
+They all read a folder of status-feed Parquet files (``fetch_id``,
 ``fetched_at``, ``query``, ``page``, ``body``) as a stream with the declared
 schema. Progress lives in the checkpoint folder, which replaces the poller's
 id cursor: a restarted query resumes after the last committed batch.
@@ -14,6 +14,8 @@ id cursor: a restarted query resumes after the last committed batch.
 * ``start_trends``   counts words and links per 20-hour window of post time.
   Each post id counts once; every batch appends its own counts, and their sum
   is the result.
+* ``start_closed_trends`` counts the same, but publishes each window once, after it
+  has closed.
 """
 
 from __future__ import annotations
@@ -155,6 +157,36 @@ def start_trends(spark: SparkSession, source_dir: str, counts_path: str, checkpo
     return _trigger(writer, available_now, interval).start()
 
 
+def start_closed_trends(spark: SparkSession, source_dir: str, trends_path: str, checkpoint: str, available_now: bool = True,
+                        files_per_batch: int | None = None, interval: str = "17 minutes", delay: str = WINDOW):
+    """Publish the word and link counts of each window once, after it has closed.
+
+    A window closes when a post has been read that is ``delay`` younger than its end; posts
+    of the window that come later are left out. Until then the stream's state holds its
+    posts, each once, as first fetched; after that only the published rows remain. All posts
+    of a window arrive in one batch, which writes the window's partition; a batch replayed
+    after a failure writes the same again.
+    """
+    posts = statuses.normalize_statuses(read_feed_stream(spark, source_dir, files_per_batch))
+    timed = posts.where(F.col("created_at").isNotNull()).withWatermark("created_at", delay)
+    closed = timed.groupBy(F.window("created_at", WINDOW), "post_id").agg(
+        F.min_by(F.struct("text", "urls", "created_at"), "fetch_id").alias("post")).select("post.*")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = trend_items(batch).groupBy("window_start", "kind", "item").agg(F.count(F.lit(1)).alias("count"))
+        (counts.repartition("window_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_start").parquet(trends_path))
+
+    writer = closed.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_closed_trends(spark: SparkSession, trends_path: str) -> DataFrame:
+    """The published counts: ``window_start, kind, item, count``."""
+    published = spark.read.schema("kind string, item string, count bigint, window_start timestamp").parquet(trends_path)
+    return published.select("window_start", "kind", "item", "count")
+
+
 def read_trends(spark: SparkSession, counts_path: str) -> DataFrame:
     """Total count per (window_start, kind, item) over all batches."""
     counts = spark.read.schema(COUNTS).parquet(counts_path)
@@ -164,5 +196,5 @@ def read_trends(spark: SparkSession, counts_path: str) -> DataFrame:
 def paths(root: str) -> dict[str, str]:
     """Standard sink and checkpoint folders below one stream folder."""
     names = ("store", "quarantine", "listings", "trends", "ckpt_ingest", "ckpt_quarantine",
-             "ckpt_listings", "ckpt_trends")
+             "ckpt_listings", "ckpt_trends", "closed_trends", "ckpt_closed_trends")
     return {n: os.path.join(root, n) for n in names}

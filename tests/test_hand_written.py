@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators import extract, ingest, reports, search
+from jobtide.operators import extract, ingest, reports, search, tagger
 from jobtide.operators.runs import late_posts
 from jobtide.plans import extraction
 from jobtide.session import scratch_path
@@ -132,3 +132,23 @@ def test_post_store_keeps_the_scope_of_its_posts(spark, small_dir):
     scoped = given.where("namespace = 'default' and ancestor = 'root'").count()
     assert scan_scoped(spark, store.path).count() == scoped + 1
     assert scan_scoped(spark, store.path, "ns1").count() == given.where("namespace = 'ns1' and ancestor = 'root'").count()
+
+
+def test_learned_tags_of_posts_never_annotated(spark):
+    rows = posts(spark, [{"post_id": i, "text": t} for i, t in enumerate(
+        ["Acme here", "ACME works hiring in old town", "Listed Inc. and Acme", "Twice a place", None])])
+    said = [(0, 0, "Acme", "ORGANIZATION"), (7, 0, "acme ", "ORGANIZATION"), (8, 0, "Acme", "ORGANIZATION"), (8, 1, "Old Town", "LOCATION"),
+            (9, 0, "Old Town", "LOCATION"), (9, 1, "Once", "LOCATION"), (6, 0, "Twice", "LOCATION"), (5, 0, "Twice", "ORGANIZATION"), (0, 2, "here", "OTHER")]
+    mentions = spark.createDataFrame([(*m, None, None) for m in said], schemas.ENTITY_MENTIONS)
+    names = spark.createDataFrame([("Listed", "ORGANIZATION")], schemas.KNOWN_NAMES)
+    assert {tuple(r) for r in tagger.train_entity_tagger(mentions, rows, names).collect()} == {
+        (1, 0, "Acme", "ORGANIZATION"), (1, 4, "Old Town", "LOCATION"), (2, 0, "Listed", "ORGANIZATION"), (2, 3, "Acme", "ORGANIZATION")}
+
+
+def test_tagger_scores_count_each_name_of_a_post_once(spark):
+    """All annotated posts are held out, so only the listed names are known."""
+    rows = posts(spark, [{"post_id": 1, "text": "Acme and Other at acme"}, {"post_id": 2, "text": "Acme"}])
+    said = [(1, 0, "acme", "ORGANIZATION"), (1, 0, "acme", "ORGANIZATION"), (1, 1, "New", "LOCATION"), (2, 0, "", "LOCATION")]
+    mentions = spark.createDataFrame([(*m, None, None) for m in said], schemas.ENTITY_MENTIONS)
+    names = spark.createDataFrame([("Acme", "ORGANIZATION"), ("Other", "LOCATION")], schemas.KNOWN_NAMES)
+    assert tuple(tagger.holdout_scores(mentions, rows, names, 100).first()) == (1, 3, 2, 1 / 3, 1 / 2)

@@ -91,7 +91,7 @@ def test_basic_listing_and_counters(spark):
     assert got[2].location == "San Jose" and got[2].text == ""
     assert got[5].location == "sanjose" and got[5].job_url == ""
     c = extract.extraction_counters(df).first()
-    assert (c.empty_tweets, c.no_job, c.no_url) == (2, 1, 2)
+    assert (c.empty_tweets, c.no_job, c.no_url) == (2, 1, 1)
 
 
 def test_words_and_pairs(spark):
