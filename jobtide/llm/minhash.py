@@ -19,7 +19,6 @@ SHINGLE = 5
 BIN_BITS = 7  # 128 bins
 KEPT_BITS = 4  # of each bin; 16 bins fit a 64-bit number
 ID_BLOCK = 512  # document ids that are looked through together for the next document
-WIDE_BLOCK = 4096  # blocks whose first documents are looked through together
 
 
 def _bin(hashed: Column) -> Column:
@@ -92,34 +91,37 @@ def as_text(numbers: Column) -> Column:
     return F.lower(F.array_join(F.transform(numbers, lambda n: F.lpad(F.hex(n), 16, "0")), ""))
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``docs`` and, as ``next_<column>``, the given columns of the document with the next lower id.
 
     The lowest document is followed by the highest, a null id counts as the
     lowest, and rows that share an id follow each other in the order of the given
-    columns. ``docs`` needs ``doc_id`` and these columns only. Documents are
-    compared within blocks of ids; the first document of each block also joins
-    the block above it, so no row looks beyond its own block.
+    columns. ``docs`` needs ``doc_id`` and these columns only; ``derived`` adds columns
+    worked out from them, and those of the next document. Documents are compared within blocks
+    of ids; the first document of each block also joins the block above it, so no row
+    looks beyond its own block. Which block follows which is found within ranges of
+    blocks in the same way, so sparse ids need no large window either.
     """
     keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id"), F.lit(-(1 << 62))))
     block = F.floor(F.col("_key") / ID_BLOCK)
-    wide = F.floor(F.col("_block") / WIDE_BLOCK)
-
-    firsts = keyed.groupBy(block.alias("_block")).agg(F.max("_key").alias("_first")).withColumn("_wide", wide)
-    tops = firsts.groupBy("_wide").agg(F.max("_first").alias("_top"))
-    falling = Window.orderBy(F.desc("_wide"))  # one row for each two million ids
-    whole = Window.orderBy(F.desc("_wide")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tops = tops.select("_wide", F.coalesce(F.lead("_top").over(falling), F.first("_top").over(whole)).alias("_below"))
-    in_wide = Window.partitionBy("_wide").orderBy(F.desc("_block"))
+
+    firsts = keyed.groupBy(block.alias("_block")).agg(F.max("_key").alias("_first"))
+    firsts = written(firsts.repartitionByRange(F.desc("_block")).withColumn("_range", F.spark_partition_id()), "id-blocks")
+    tops = firsts.groupBy("_range").agg(F.max("_first").alias("_top"))
+    falling = Window.orderBy("_range")  # one row for each partition
+    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tops = tops.select("_range", F.coalesce(F.lead("_top").over(falling), F.first("_top").over(whole)).alias("_below"))
+    in_range = Window.partitionBy("_range").orderBy(F.desc("_block"))
     follows = written(
-        firsts.withColumn("_lead", F.lead("_first").over(in_wide)).join(tops, "_wide")
+        firsts.withColumn("_lead", F.lead("_first").over(in_range)).join(tops, "_range")
         .select("_block", F.coalesce("_lead", "_below").alias("_key")), "block-order")
 
     own = keyed.withColumns({"_block": block, "_guest": F.lit(False)})
     guests = keyed.join(follows, "_key").withColumn("_guest", F.lit(True)).select(own.columns)
     order = Window.partitionBy("_block").orderBy("_guest", F.desc("_key"), *columns)
-    following = {f"next_{c}": F.lead(c).over(order) for c in columns}
-    return own.unionByName(guests).withColumns(following).where("not _guest").drop("_key", "_block", "_guest")
+    following = {f"next_{c}": F.lead(c).over(order) for c in [*columns, *(derived or {})]}
+    rows = own.unionByName(guests).withColumns(derived or {})
+    return rows.withColumns(following).where("not _guest").drop("_key", "_block", "_guest")
 
 
 def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's text (in descending order of ids).
     """
     docs = read_table(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_document(docs.withColumn("fp", fingerprint(F.col("text"))), ["text", "fp"])
+    pairs = with_next_document(docs, ["text"], {"fp": fingerprint(F.col("text"))})
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))

@@ -297,6 +297,16 @@ def test_operators_take_empty_tables(spark, docs):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_next_document_of_sparse_ids(spark):
+    draw = random.Random(10)
+    ids = [draw.randrange(-2**61, 2**62) for _ in range(300)] + list(range(50)) + [None]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string").repartition(3)
+    falling = sorted(ids, key=lambda i: -2**62 if i is None else i, reverse=True)
+    found = minhash.with_next_document(docs, ["text"], {"size": F.length("text")}).collect()
+    assert {r.doc_id: (r.next_text, r.next_size) for r in found} == {
+        a: (f"text {b}", len(f"text {b}")) for a, b in zip(falling, [*falling[1:], falling[0]])}
+
+
 def test_quality_is_learned_from_every_document(spark):
     """Made-up counts: bad texts repeat their words. Finer groups, down to single documents, learn the same."""
     draw = random.Random(9)
