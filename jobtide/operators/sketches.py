@@ -60,7 +60,7 @@ def approx_pair_counts(posts: DataFrame, phi: float = 0.002, eps: float = 0.0002
     frequent = (pw.groupBy("word").agg(F.count(F.lit(1)).alias("_c"))
                 .where(F.col("_c") >= F.lit(phi) * total).select("word"))
     few = frequent.agg(F.collect_list("word")).scalar()
-    per_post = posts.select(F.array_sort(F.array_intersect(tx.words(F.col("text"), stopwords), few)).alias("_ws"))
+    per_post = posts.select(F.sort_array(F.array_intersect(tx.words(F.col("text"), stopwords), few)).alias("_ws"))
     per_post = per_post.where(F.size("_ws") > 1)
     firsts = per_post.select("_ws", F.posexplode("_ws").alias("_i", "w1"))
     rest = F.slice("_ws", F.col("_i") + F.lit(2), F.size("_ws") - F.col("_i") - F.lit(1))
