@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,26 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITESPACE), "")
 
 
+_stored: ContextVar[list[str] | None] = ContextVar("stored_tables", default=None)
+
+
+@contextmanager
+def stored_tables() -> Iterator[list[str]]:
+    """The paths of all tables that :func:`written` stores inside the block, in order."""
+    paths: list[str] = []
+    token = _stored.set(paths)
+    try:
+        yield paths
+    finally:
+        _stored.reset(token)
+
+
+def discard(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that :func:`written` stored and that nothing reads any more."""
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` stored as Parquet in the shared scratch folder and read back.
 
@@ -47,5 +69,7 @@ def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     the planner knows the table's true size when it chooses a join.
     """
     path = scratch_path(df.sparkSession, name)
+    if (paths := _stored.get()) is not None:
+        paths.append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ The personal data, card numbers included, is invented for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from jobtide.llm import (byte_bpe, language_id, minhash, packing, pii, quality_classifier, quality_rules, simhash,
                          token_counts, token_files)
-from jobtide.llm.documents import tokenizer_file
+from jobtide.llm.documents import stored_tables, tokenizer_file
 from jobtide.llm.encoding import TextEncoder
 from jobtide.session import scratch_path
 
@@ -179,10 +180,12 @@ def test_junk_is_rejected_in_small_groups_too(spark):
 def test_classifier_learns_from_positives_and_mixture():
     draw = np.random.default_rng(1)
     good, bad = draw.normal(1, 1, (4000, 2)), draw.normal(-2, 1, (1000, 2))
-    model = quality_classifier.fit_positive_unlabelled(good[:2000], np.vstack([good[2000:], bad[:500]]), prior=0.8)
+    unlabelled = np.vstack([good[2000:], bad[:500]])
+    scale = unlabelled.mean(0), unlabelled.std(0)
+    model = quality_classifier.fit_positive_unlabelled((good[:2000], np.ones(2000)), (unlabelled, np.ones(2500)), 0.8, *scale)
     z = (np.vstack([good, bad]) - model.centre) / model.spread @ model.weights + model.bias
     assert ((z > 0) == (np.arange(5000) < 4000)).mean() > 0.95
-    assert quality_classifier.fit_positive_unlabelled(np.zeros((0, 2)), good, 0.8).weights.tolist() == [0, 0]
+    assert quality_classifier.fit_positive_unlabelled((np.zeros((0, 2)), np.zeros(0)), (good, np.ones(4000)), 0.8, *scale).weights.tolist() == [0, 0]
 
 
 def test_personal_data_is_found_and_masked(spark):
@@ -204,6 +207,47 @@ def test_phone_numbers_without_plus_and_disguised_addresses_are_masked(spark):
     assert {r.text for r in pii.mask_documents(docs).collect()} == set(texts.values())
 
 
+def test_trees_decide_on_what_rules_leave_open(spark):
+    def number():
+        return f"{rnd.randint(200, 999)}-555-{rnd.randint(0, 9999):04}"  # made up for the test
+
+    rows = []
+    for i in range(150):
+        person, a, b, c = f"jo{i}", number(), number(), number()
+        rows += [(f"please call {a} today", "please call [PHONE] today"), (f"see order {b} today", None),
+                 (f"reach +1 {c} today", "reach [PHONE] today"), (f"ask {person} [at] example [dot] org", "ask [EMAIL]"),
+                 (f"room{i} [at] 3.{i}", None), (f"write {person}@example.org", "write [EMAIL]")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id int, text string")
+    found = {r.doc_id: r.text for r in pii.mask_documents(docs).collect()}
+    assert [(text, found[i]) for i, (text, wanted) in enumerate(rows) if found[i] != (wanted or text)] == []
+
+
+def plain_finds(text):
+    """Spans that meet the strict rules, by the same rules as loops over plain patterns."""
+    def digits(match):
+        return [int(c) for c in match if c in "0123456789"]
+
+    def luhn(d):
+        return sum(sum(divmod(2 * x, 10)) if i % 2 else x for i, x in enumerate(reversed(d))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    return sorted((kind, m.start(), m.end()) for kind, (pattern, holds) in rules.items()
+                  for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_strict_rules_equal_plain_patterns_on_random_texts(spark):
+    draw = random.Random(11)
+    parts = [*"0123456789" * 2, *"..--  @@++()%_", "a", "Z", "é", "😀", "\n", "10.0.0.1", "4111 1111 1111 1111", "x@y.z", "+1 415 555 0134"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select("doc_id", pii.candidates(F.col("text")).alias("c"))
+    for r in rows.collect():
+        assert sorted({(s.kind, s.start, s.end) for s in r.c if s.sure}) == plain_finds(texts[r.doc_id]), texts[r.doc_id]
+
+
 def test_languages_are_told_apart(spark):
     known = {"en": "the cat and this dog with that house", "de": "die katze und der hund mit dem haus"}
     rows = [(i, " ".join(rnd.choices(known[lang].split(), k=12)), lang) for i in range(40) for lang in known]
@@ -342,8 +386,11 @@ def test_stages_leave_all_columns_as_they_are(spark, small_dir):
 
 def test_pipeline_keeps_columns_until_packing(spark, small_dir):
     import corpus_pipeline
-    packed = corpus_pipeline.run(spark, small_dir)
-    assert packed.count() > 0 and "sequence_id" in packed.columns
+    with stored_tables() as outer:
+        packed = corpus_pipeline.run(spark, small_dir)
+    assert packed.count() > 0 and "sequence_id" in packed.columns and outer == []
+    left = [name for name in os.listdir(os.path.join(spark.sparkContext.getCheckpointDir()[5:], "jobtide")) if name.startswith("corpus-")]
+    assert [name.rpartition("-")[0] for name in left] == ["corpus-packing"]  # earlier stages' tables are gone
 
 
 def test_last_stage_keeps_token_ids(spark, docs):
