@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.llm import language_id, packing, pii, quality_rules, simhash
-from jobtide.llm.documents import read_table, written
+from jobtide.llm.documents import discard, read_table, stored_tables, written
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +49,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of a folder of tables."""
-    docs = read_table(spark, tables_dir)
+    """All stages over the documents of a folder of tables.
+
+    What a stage stored is deleted once the next one's result is, so the shared folder
+    holds two versions of the corpus at most, beside a stage's own tables.
+    """
+    docs, before = read_table(spark, tables_dir), []
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        with stored_tables() as stored:
+            docs = written(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        *used, result = stored
+        discard(spark, before + used)
+        before = [result]
     return docs
