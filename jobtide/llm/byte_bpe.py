@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.documents import read_table, tokenizer_file
-from jobtide.llm.encoding import CHUNKS, ChunkMemory, id_and_text, in_batches
+from jobtide.llm.encoding import ChunkMemory, chunks_of, id_and_text, in_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 62
@@ -93,7 +93,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; no special tokens."""
-        return b"".join(self.chunks.values(CHUNKS.findall(text)))
+        return b"".join(self.chunks.values(chunks_of(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

@@ -23,11 +23,22 @@ from tokenizers import Tokenizer
 # Unicode's White_Space characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"  # of ASCII, without the apostrophe
-CHUNKS = re.compile(f" ?[^\\W_]++(?<!İ)(?![^{SPACE}{PUNCTUATION}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+def _pattern(word_end: str = "") -> re.Pattern:
+    return re.compile(f" ?[^\\W_]++{word_end}(?![^{SPACE}{PUNCTUATION}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+CHUNKS, CHUNKS_WITH_DOTTED_I = _pattern(), _pattern("(?<!İ)")
 MAX_CHUNKS = 1_000_000
 LONGEST_KEPT = 64  # characters; longer chunks are worked out each time
 
 
+def chunks_of(text: str) -> list[str]:
+    """The chunks of a text, in order."""
+    return (CHUNKS_WITH_DOTTED_I if "İ" in text else CHUNKS).findall(text)
+
+
 class ChunkMemory:
     """What ``make`` (from a list of chunks to their values) has said about each chunk.
 
@@ -74,11 +85,11 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        return b"".join(self._ids.values(CHUNKS.findall(text)))
+        return b"".join(self._ids.values(chunks_of(text)))
 
     def token_starts(self, text: str) -> np.ndarray:
         """The position (in characters) where each token of the text starts."""
-        chunks = CHUNKS.findall(text)
+        chunks = chunks_of(text)
         starts = self._starts.values(chunks)
         counts = np.fromiter(map(len, starts), np.int64, len(starts))
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
