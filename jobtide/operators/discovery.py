@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from jobtide.functions import text as tx
 from jobtide.operators import extract
 from jobtide.operators.entities import LOCATION, ORGANIZATION, gazetteer_matches
+from jobtide.sources.tables import stored_copy
 
 # A word or sign, then a run of capitalised words; what stands before a name is never capitalised itself.
 CAPITALISED = (r"(?:(?<![\p{L}\p{N}])((?!\p{Lu})[\p{L}\p{N}]+|[^\s\p{L}\p{N}])\s*)?"
@@ -55,7 +56,7 @@ def discover_companies(posts: DataFrame, names: DataFrame, mentions: DataFrame,
     contexts = seen.groupBy("before").agg((F.sum(F.when(company, F.col("n")).otherwise(0)) / F.sum("n")).alias("_share"))
     scored = seen.where(F.col("_company").isNull()).join(contexts, "before").groupBy("key").agg(
         (F.sum(F.col("_share") * F.col("n")) / F.sum("n")).alias("_score"), F.max_by("name", F.struct("n", "name")).alias("name"))
-    found = scored.where(F.col("_score") >= least_share).select("name", F.lit(ORGANIZATION).alias("type"))
+    found = stored_copy(scored.where(F.col("_score") >= least_share).select("name", F.lit(ORGANIZATION).alias("type")), "new-names")
     holding = gazetteer_matches(posts, found).select("post_id", "name").distinct()
     return holding.groupBy("name").agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") >= fewest_posts)
 

@@ -23,8 +23,10 @@ def gazetteer_matches(posts: DataFrame, names: DataFrame, key: str = "post_id",
     """Every (key, start position, name) where all tokens of a listed name match.
 
     The name list is a dimension (fixed, or a learned lexicon); the planner
-    broadcasts it when its measured size allows and otherwise shuffles both
-    sides on the first token.
+    broadcasts it when its size allows and otherwise shuffles both sides on the
+    first token. ``names`` should be a stored table: the size of names still to be
+    worked out from posts is overestimated, and the planner would then broadcast
+    the tokens of all posts instead.
     """
     listed = names.select("name", "type", tx.tokens(F.col("name")).alias("_name")).where(F.size("_name") > 0)
     longest = F.coalesce(listed.agg(F.max(F.size("_name"))).scalar(), F.lit(1))

@@ -5,19 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import io
 import random
+import re
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators import extract, ingest, reports, search, tagger
+from jobtide.operators import discovery, extract, ingest, reports, search, tagger
 from jobtide.operators.runs import late_posts
 from jobtide.plans import extraction
 from jobtide.session import scratch_path
 from jobtide.sources import statuses
 from jobtide.sources.listing_store import ListingStore
 from jobtide.sources.post_store import PostStore
-from jobtide.sources.tables import read_table, scan_scoped
+from jobtide.sources.tables import read_table, scan_scoped, stored_copy
 
 START = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -145,6 +147,23 @@ def test_learned_tags_of_posts_never_annotated(spark):
         (1, 0, "Acme", "ORGANIZATION"), (1, 4, "Old Town", "LOCATION"), (2, 0, "Listed", "ORGANIZATION"), (2, 3, "Acme", "ORGANIZATION")}
 
 
+@pytest.mark.parametrize("job", ["discovery"])
+def test_learned_names_are_broadcast_and_never_the_tokens_of_posts(spark, job):
+    """Posts and annotations made up for the test; most annotations name the same few companies."""
+    texts = [{"post_id": i, "text": f"Chef {i * 7919} at Known{i % 5} Works and Blue Door in hall {i * 104729}"} for i in range(3000)]
+    rows = stored_copy(posts(spark, texts), "posts")
+    said = [(-i, 0, f"Known{i % 5} Works", "ORGANIZATION", None, None) for i in range(1, 20000)]
+    mentions = stored_copy(spark.createDataFrame(said, schemas.ENTITY_MENTIONS), "mentions")
+    names = stored_copy(spark.createDataFrame([("Listed", "ORGANIZATION")], schemas.KNOWN_NAMES), "names")
+    if job == "tagger":
+        found = tagger.train_entity_tagger(mentions, rows, names)
+    else:
+        found = discovery.discover_companies(rows, names, mentions)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sides = re.findall(r"BroadcastHashJoin \[token#\d+\], \[token#\d+\], Inner, (\w+)", plan)
+    assert sides == ["BuildRight"]
+
+
 def test_tagger_scores_count_each_name_of_a_post_once(spark):
     """All annotated posts are held out, so only the listed names are known."""
     rows = posts(spark, [{"post_id": 1, "text": "Acme and Other at acme"}, {"post_id": 2, "text": "Acme"}])
