@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import text as tx
 from jobtide.operators.entities import LOCATION, ORGANIZATION, tag_entities
+from jobtide.sources.tables import stored_copy
 
 KINDS = (ORGANIZATION, LOCATION)
 
@@ -62,8 +63,8 @@ def train_lexicon(mentions: DataFrame, names: DataFrame | None = None, min_suppo
 
 
 def tag_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(post_id, pos, name, type) found with the lexicon."""
-    return tag_entities(posts, lexicon.select("name", "type"))
+    """(post_id, pos, name, type) found with the lexicon, which is stored first."""
+    return tag_entities(posts, stored_copy(lexicon.select("name", "type"), "lexicon"))
 
 
 def unseen_posts(posts: DataFrame, mentions: DataFrame) -> DataFrame:

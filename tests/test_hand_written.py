@@ -147,7 +147,7 @@ def test_learned_tags_of_posts_never_annotated(spark):
         (1, 0, "Acme", "ORGANIZATION"), (1, 4, "Old Town", "LOCATION"), (2, 0, "Listed", "ORGANIZATION"), (2, 3, "Acme", "ORGANIZATION")}
 
 
-@pytest.mark.parametrize("job", ["discovery"])
+@pytest.mark.parametrize("job", ["tagger", "discovery"])
 def test_learned_names_are_broadcast_and_never_the_tokens_of_posts(spark, job):
     """Posts and annotations made up for the test; most annotations name the same few companies."""
     texts = [{"post_id": i, "text": f"Chef {i * 7919} at Known{i % 5} Works and Blue Door in hall {i * 104729}"} for i in range(3000)]
