@@ -130,7 +130,9 @@ def start_trends(spark: SparkSession, source_dir: str, counts_path: str, checkpo
     fetch, and appends its counts. Which posts were counted is kept in a table by
     block of the time-ordered post id, so a batch reads only the blocks it
     touches. Both tables are partitioned by batch, and a replayed batch ignores
-    and rewrites its own partitions, so it counts nothing twice.
+    and rewrites its own partitions, so it counts nothing twice. Each task writes
+    one range of ids, so a batch adds a few files to the table, not one for every
+    task and block.
     """
     feed = read_feed_stream(spark, source_dir, files_per_batch)
     counted_path = f"{counts_path}_posts"
@@ -150,7 +152,7 @@ def start_trends(spark: SparkSession, source_dir: str, counts_path: str, checkpo
         new = firsts.join(counted, "post_id", "left_anti")
         counts = trend_items(new).groupBy("window_start", "kind", "item").agg(F.count(F.lit(1)).alias("count"))
         write(counts, counts_path, batch_id)
-        write(new.select("post_id", "id_block"), counted_path, batch_id, "id_block")
+        write(new.select("post_id", "id_block").repartitionByRange("post_id"), counted_path, batch_id, "id_block")
         firsts.unpersist()
 
     writer = feed.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)

@@ -127,3 +127,17 @@ def test_first_fetch_counts_within_one_batch(spark):
     jobs.start_trends(spark, src, p["trends"], p["ckpt_trends"]).awaitTermination()
     words = {r.item for r in jobs.read_trends(spark, p["trends"]).where("kind = 'word'").collect()}
     assert words == {"first", "chef"}
+
+
+def test_counted_posts_are_stored_in_few_files(spark):
+    """Forty made-up posts of five id blocks in one batch: a file for each block, and one more where a task ends inside a block."""
+    root = tempfile.mkdtemp(prefix="run-")
+    src, p = os.path.join(root, "landing"), jobs.paths(os.path.join(root, "s"))
+    write_file(spark, src, [(i, 0, body(i, 1)) for i in range(40)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.start_trends(spark, src, p["trends"], p["ckpt_trends"], block_bits=3).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    counted = spark.read.parquet(f"{p['trends']}_posts").where("batch_id = 0")
+    assert counted.count() == 40 and len(counted.select("post_id").inputFiles()) <= 5 + 3 + 1
