@@ -99,8 +99,9 @@ def start_listings(spark: SparkSession, source_dir: str, store: ListingStore, ch
     feed = read_feed_stream(spark, source_dir, files_per_batch)
 
     def append_batch(raw: DataFrame, batch_id: int) -> None:
-        firsts = first_fetches(statuses.normalize_statuses(raw))
+        firsts = first_fetches(statuses.normalize_statuses(raw)).persist()
         store.append(firsts.select(*extract.listing_columns(F.current_timestamp())), namespace, ancestor, origin="stream")
+        firsts.unpersist()
 
     writer = feed.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
