@@ -44,7 +44,6 @@ NUMBER_WORD = r"(?i)(?<!\p{L})(?:order|invoice|ticket|part|item|isbn|serial|ref|
 CONTEXT = 12  # characters before a candidate that are looked at
 FEWEST_DIGITS = 8  # of a number that is not an IP number
 BLOCK = 256  # matches whose lengths are summed together
-TRAINING_ROWS = 50_000  # confirmed and refuted candidates, about, that the trees learn from
 CONFIRMED = 0.5  # share of examples near a score that are confirmed, for candidates with that score to count
 SCORE_STEPS = 10  # ranges of the score, from 0 to 1, in which that share is taken
 SCORE_WEIGHT = 2  # examples that the score itself counts for in that share, so that one odd example decides nothing
@@ -175,24 +174,23 @@ class CandidateModel:
 
     ``found`` has an array column ``candidates``. Without both confirmed and
     refuted examples there is nothing to learn; then confirmed ones are chosen.
-    About ``training_rows`` examples are used, those with the lowest hash.
+    Every example counts: four fifths of them for the trees, the others for the scores.
+    Examples with the same features are one row, weighted by their number.
     """
 
-    def __init__(self, found: DataFrame, training_rows: int = TRAINING_ROWS):
+    def __init__(self, found: DataFrame):
         rows = found.select(F.explode("candidates").alias("c")).select("c.*").where("label is not null")
-        chance = F.xxhash64("kind", "start", "end", "features")
-        share = training_rows / max(1, rows.count())
-        sample = written(rows.where(chance / F.lit(2.0 ** 64) + 0.5 <= share).select(
-            "kind", "label", "features", (F.pmod(chance, F.lit(5)) == 0).alias("calibrates")),
-            "pii-training")
+        calibrates = F.pmod(F.xxhash64("kind", "start", "end", "features"), F.lit(5)) == 0
+        examples = written(rows.groupBy("kind", "label", "features", calibrates.alias("calibrates")).agg(
+            F.count("*").cast("double").alias("n")), "pii-training")
         self.trees, self.thresholds = [], {}
-        learning = sample.where("not calibrates").withColumn("vector", array_to_vector("features"))
+        learning = examples.where("not calibrates").withColumn("vector", array_to_vector("features"))
         if learning.select("label").distinct().count() < 2:
             return
-        model = GBTClassifier(featuresCol="vector", maxIter=8, maxDepth=3, stepSize=0.4, seed=1).fit(learning)
+        model = GBTClassifier(featuresCol="vector", weightCol="n", maxIter=8, maxDepth=3, stepSize=0.4, seed=1).fit(learning)
         self.trees = list(zip(model.treeWeights, (tree._call_java("rootNode") for tree in model.trees)))
         steps = F.least(F.floor(self.score(F.col("features")) * SCORE_STEPS), F.lit(SCORE_STEPS - 1))
-        counted = sample.where("calibrates").groupBy("kind", steps.alias("step")).agg(F.sum("label"), F.count("*"))
+        counted = examples.where("calibrates").groupBy("kind", steps.alias("step")).agg(F.sum(F.col("label") * F.col("n")), F.sum("n"))
         seen = {(kind, step): (confirmed, n) for kind, step, confirmed, n in counted.collect()}  # ten steps of four kinds
         for kind in KINDS:
             for step in reversed(range(SCORE_STEPS)):

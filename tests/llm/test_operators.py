@@ -222,6 +222,18 @@ def test_trees_decide_on_what_rules_leave_open(spark):
     assert [(text, found[i]) for i, (text, wanted) in enumerate(rows) if found[i] != (wanted or text)] == []
 
 
+def test_every_example_of_personal_data_is_learned_from(spark):
+    """Sixty thousand made-up numbers: their weights add up to all of them."""
+    number = F.format_string("call +1 415 555 %05d and 10.0.%d.1", F.col("id"), F.col("id") % 400)
+    found = spark.range(30_000).select(pii.candidates(number).alias("candidates"))
+    with stored_tables() as stored:
+        pii.CandidateModel(found)
+    examples = found.select(F.explode("candidates").alias("c")).where("c.label is not null").count()
+    learned = spark.read.parquet(stored[0])
+    assert examples >= 60_000 and learned.agg(F.sum("n")).first()[0] == examples
+    assert learned.count() < 1000
+
+
 def plain_finds(text):
     """Spans that meet the strict rules, by the same rules as loops over plain patterns."""
     def digits(match):
