@@ -29,6 +29,7 @@ BLOCK = "id_block"
 # Ids carry milliseconds in the bits above bit 22, so 2**(48 - 22) ms, about
 # 18.6 hours of posts, share a block.
 DEFAULT_BLOCK_BITS = 48
+MOST_BLOCKS = 128  # folders that a new store starts with, at most
 
 # Every column of a stored post, its scope and write time included, then the store's own.
 STORE_SCHEMA = T.StructType(
@@ -41,6 +42,22 @@ def block_of(post_id, block_bits: int):
     return F.shiftright(post_id, block_bits)
 
 
+def block_bits_for(posts: DataFrame, most: int = MOST_BLOCKS) -> int:
+    """Block bits with which ``posts`` fall in at most ``most`` blocks, DEFAULT_BLOCK_BITS or more.
+
+    Every block is a folder that each read of the store lists, so posts of many years
+    need wider blocks than posts of a few months. A store must always be opened with
+    the bits it was created with. One number per default block reaches the driver,
+    2**16 at most.
+    """
+    ids = posts.where(F.col("post_id").isNotNull())
+    blocks = {row[0] for row in ids.select(block_of(F.col("post_id"), DEFAULT_BLOCK_BITS)).distinct().collect()}
+    bits = DEFAULT_BLOCK_BITS
+    while len(blocks) > max(most, 2):  # ids below and above zero never share a block
+        blocks, bits = {block >> 1 for block in blocks}, bits + 1
+    return bits
+
+
 class PostStore:
     """A post store at ``path``, partitioned into id blocks of ``2**block_bits`` ids.
 

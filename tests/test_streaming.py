@@ -16,7 +16,7 @@ from jobtide.operators import ingest
 from jobtide.operators.filters import hiring_posts_predicate
 from jobtide.sources import statuses
 from jobtide.sources.listing_store import ListingStore
-from jobtide.sources.post_store import PostStore
+from jobtide.sources.post_store import PostStore, block_bits_for
 from jobtide.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -141,3 +141,19 @@ def test_counted_posts_are_stored_in_few_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     counted = spark.read.parquet(f"{p['trends']}_posts").where("batch_id = 0")
     assert counted.count() == 40 and len(counted.select("post_id").inputFiles()) <= 5 + 3 + 1
+
+
+def test_posts_of_many_years_are_stored_in_few_blocks(spark):
+    """Made-up ids from 3,000 default blocks: few folders, and an upsert still replaces a stored post."""
+    columns = "post_id long, text string, author string, hashtags array<string>, urls array<string>, " \
+              "country string, city string, created_at timestamp"
+    rows = [(i << 48, "stored", "a", [], [], "", "", None) for i in range(3000)]
+    posts = spark.createDataFrame(rows, columns)
+    bits = block_bits_for(posts)
+    store = PostStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "store"), bits).create(posts)
+    assert store.read().select("id_block").distinct().count() <= 128
+    store.upsert(spark.createDataFrame([(7 << 48, "newer", "a", [], [], "", "", None)], columns).selectExpr("*", "1L as ingest_seq"))
+    got = {r.post_id: r.text for r in store.posts().collect()}
+    assert len(got) == store.posts().count() == 3000
+    assert [i for i, text in got.items() if text == "newer"] == [7 << 48]
+    assert block_bits_for(posts.limit(0)) == block_bits_for(posts.where("post_id < 100 << 48")) == 48
