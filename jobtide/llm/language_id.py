@@ -2,9 +2,9 @@
 
 Every word of a text votes with its log frequency in each language. A word never
 seen in training is scored by its character n-grams of the longest length that
-is known, from four characters down to one. The model is counted on a bounded
-sample of each language's labelled documents, so it fits every executor; prediction reads all
-documents and whole texts.
+is known, from four characters down to one. The model is counted on all labelled
+documents and knows what is not too rare in a language, so it fits every executor;
+prediction reads all documents and whole texts.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from jobtide.llm.documents import read_table, written
 
 WORD = re.compile(r"[^\W\d_]+")
-TRAINING_DOCUMENTS = 1000  # different texts of each language, about, chosen by their hash
 LONGEST_NGRAM = 4
 FEWEST_COUNT = 3  # of a word or n-gram to be known
+LEAST_SHARE = 1e-5  # of a language's words or n-grams, for one to be known
 MAX_MEMORY = 500_000  # words whose score a task remembers
 UNKNOWN = "und"
 
@@ -71,36 +71,46 @@ class LanguageModel:
         return self.languages[best], float(chances[best] / chances.sum())
 
 
+def parts_of(word: Column) -> Column:
+    """Every word part a model counts, as (n, part): the word itself with n = 0, then its n-grams."""
+
+    def grams(n: int) -> Column:
+        padded = F.concat(F.lit(" "), word, F.lit(" ")) if n > 1 else word
+        starts = F.when(F.length(padded) >= n, F.sequence(F.lit(1), F.length(padded) - (n - 1)))
+        parts = F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.substring(padded, i, F.lit(n)).alias("part")))
+        return F.coalesce(parts, F.array().cast("array<struct<n:int,part:string>>"))
+
+    whole = F.array(F.struct(F.lit(0).alias("n"), word.alias("part")))
+    return F.concat(whole, *(grams(n) for n in range(1, LONGEST_NGRAM + 1)))
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled documents; rows with a null in either do not count.
 
-    About TRAINING_DOCUMENTS different texts of each language are used, those with
-    the lowest hash, so the counts gathered on the driver are bounded by the number
-    of languages. A language with fewer texts gives them all.
+    Words and n-grams of all these texts are counted. The model knows those that make
+    up LEAST_SHARE of a language, so its size is bounded by the number of languages,
+    however many texts there are.
     """
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    place = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5  # from 0 to 1
-    texts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
-    shares = written(texts.select("lang", (TRAINING_DOCUMENTS / F.col("texts")).alias("share")), "language-shares")
-    sample = known.join(F.broadcast(shares), "lang").where(place <= F.col("share")).select("lang", "text").distinct()
+    known = labelled.where("text is not null and lang is not null")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counted = written(sample.select("lang", words.alias("word")).groupBy("lang", "word").count(), "language-words")
-    rows = counted.toPandas()
-    languages = sorted(rows["lang"].unique())
+    counted = known.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"))
+    parts = counted.select("lang", "count", F.inline(parts_of(F.col("word"))))
+    sums = written(parts.groupBy("n", "part", "lang").agg(F.sum("count").alias("count")), "language-parts")
+    sizes = written(sums.groupBy("n", "lang").agg(F.sum("count").alias("size")), "language-sizes")
+    languages = sorted({row.lang for row in sizes.select("lang").distinct().collect()})
     place = {language: i for i, language in enumerate(languages)}
-    counts: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_NGRAM + 1)]
-    for language, word, count in rows.itertuples(index=False):
-        i = place[language]
-        for n, table in enumerate(counts):
-            for part in ngrams(word, n) if n else [word]:
-                if part not in table:
-                    table[part] = np.zeros(len(languages))
-                table[part][i] += count
-    tables = []
-    for table in counts:
-        totals = sum(table.values(), np.ones(len(languages)))
-        unseen = 0.5 / totals.max(initial=1)  # the same for all, or languages with few texts would win unknown words
-        tables.append({part: np.log(c / totals + unseen) for part, c in table.items() if c.sum() >= FEWEST_COUNT})
+    totals = np.ones((LONGEST_NGRAM + 1, len(languages)))
+    for row in sizes.collect():
+        totals[row.n, place[row.lang]] += row["size"]
+    frequent = (sums.join(F.broadcast(sizes), ["n", "lang"]).where(F.col("count") >= LEAST_SHARE * F.col("size"))
+                .select("n", "part").distinct())
+    found = sums.join(F.broadcast(frequent), ["n", "part"]).select("n", "part", "lang", "count").toArrow()
+    counts: list[dict[str, np.ndarray]] = [{} for _ in totals]
+    for n, part, language, count in zip(*(column.to_pylist() for column in found.columns)):
+        counts[n].setdefault(part, np.zeros(len(languages)))[place[language]] = count
+    # What is unseen counts the same for all, or languages with few texts would win unknown words.
+    tables = [{part: np.log(c / total + 0.5 / total.max(initial=1)) for part, c in table.items() if c.sum() >= FEWEST_COUNT}
+              for table, total in zip(counts, totals)]
     return LanguageModel(languages, tables)
 
 

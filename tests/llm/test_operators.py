@@ -280,6 +280,19 @@ def test_rare_languages_are_learned_beside_many_copies(spark):
     assert [model.predict(t)[0] for t in ("koira ja kissa", "this house", "the old dog")] == ["fi", "en", "en"]
 
 
+def test_every_labelled_text_is_counted(spark):
+    """Made-up texts: the word and n-gram frequencies are those of all 6,000 texts, counted plainly."""
+    words = "the cat and this dog with that house".split()
+    texts = [" ".join(rnd.choices(words, k=12)) for _ in range(6000)]
+    model = language_id.fit_languages(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    said = " ".join(texts).split()
+    for n, table in enumerate(model.tables):
+        counts = Counter(part for w in said for part in (language_id.ngrams(w, n) if n else [w]))
+        total = sum(counts.values()) + 1
+        assert {p: round(float(s[0]), 9) for p, s in table.items()} == \
+            {p: round(float(np.log(c / total + 0.5 / total)), 9) for p, c in counts.items()}
+
+
 def test_unlabelled_texts_are_kept(spark):
     rows = [(1, "the dog", None), (2, "собака", None), (3, None, None), (4, "12 !", None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
