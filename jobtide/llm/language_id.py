@@ -39,7 +39,7 @@ class LanguageModel:
 
     languages: list[str]
     tables: list[dict[str, np.ndarray]]
-    memory: dict[str, np.ndarray] = field(default_factory=dict)
+    memory: dict[str, bytes] = field(default_factory=dict)  # as bytes, a word's scores take a third of an array's memory
 
     def __getstate__(self):
         return self.__dict__ | {"memory": {}}
@@ -62,8 +62,8 @@ class LanguageModel:
             return UNKNOWN, 0.0
         memory = self.memory
         for word in {w for w in words if w not in memory}:
-            memory[word] = self.word_scores(word)
-        scores = np.array([memory[w] for w in words]).sum(0)
+            memory[word] = self.word_scores(word).tobytes()
+        scores = np.frombuffer(b"".join([memory[w] for w in words])).reshape(len(words), -1).sum(0)
         if len(memory) > MAX_MEMORY:
             memory.clear()
         chances = np.exp(scores - scores.max())
@@ -114,23 +114,26 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, tables)
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score",
+                    text: str = "text") -> DataFrame:
     """``docs`` with the predicted language and its probability in two columns.
 
     ``docs`` must have no columns of these names. A null text, or one without a
-    letter, gets ``und`` and 0. Rows and all other columns stay as they are.
+    letter, gets ``und`` and 0. Rows and all other columns stay as they are. Only
+    ``text``, which may be a field of a struct, leaves the JVM, and only the
+    predictions come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(batches):
-        for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[*batch.schema.names, language, score])
+    def label(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
-    schema = docs.select("*", F.lit("").alias(language), F.lit(0.0).alias(score)).schema
-    return docs.mapInArrow(label, schema)
+    # Called nondeterministic, it is not worked out again for a filter on its result.
+    predicted = F.arrow_udf(label, "language string, score double").asNondeterministic()
+    labelled = docs.select("*", predicted(text).alias(language))
+    return labelled.withColumn(score, F.col(language)["score"]).withColumn(language, F.col(language)["language"])
 
 
 def held_out() -> Column:
@@ -148,7 +151,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel | None = None) ->
     model = model or fit_languages(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    labelled = label_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    labelled = label_languages(docs.select(F.struct("*").alias("document")), model, text="document.text")
     given = [F.col(f"document.`{c}`") for c in docs.columns]
     return labelled.where(F.col("lang_pred") != UNKNOWN).select(
         *(F.coalesce(g, "lang_pred").alias("lang") if c == "lang" else g for c, g in zip(docs.columns, given)))

@@ -299,6 +299,18 @@ def test_unlabelled_texts_are_kept(spark):
     assert {r.doc_id for r in language_id.keep_known_languages(docs).collect()} == {1, 2}
 
 
+def test_only_texts_are_sent_to_the_language_model(spark, capsys):
+    """Whole documents in every batch, texts twice, took most of a worker's memory."""
+    model = language_id.LanguageModel(["en"], [{"dog": np.zeros(1)}, *({} for _ in range(language_id.LONGEST_NGRAM))])
+    docs = spark.createDataFrame([(1, "the dog", None), (2, "12", "en")], "doc_id int, text string, lang string")
+    kept = language_id.keep_known_languages(docs, model)
+    assert [tuple(r) for r in kept.collect()] == [(1, "the dog", "en")]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
+    assert re.search(r"ArrowEvalPython \[label\(text#\d+\)", plan)
+
+
 def test_section_counts_add_up_and_follow_the_rule(docs):
     plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = token_counts.count_section_tokens(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_file("byte_bpe_50k.json")).collect()
